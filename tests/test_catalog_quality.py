@@ -38,3 +38,40 @@ def test_catalog_jobs(spark, sf001, job, sql):
 ])
 def test_quality_jobs(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+
+def test_quality_report_order_and_values(spark, sf001, scratch):
+    import json
+    import os
+
+    report_path = f"{scratch}/quality-report"
+    rows = quality_jobs.data_quality_report(spark, sf001, report_path=report_path).collect()
+    got = [(r.ordinal, r.check, r.status, r.observed) for r in sorted(rows, key=lambda r: r.ordinal)]
+    assert [g[0] for g in got] == list(range(1, len(got) + 1))
+    names = [g[1] for g in got]
+    events = ["timestamp", "visitorid", "event", "itemid", "transactionid"]
+    assert names[:10] == ["Schema Match", *[f"Missing Values — {c}" for c in events],
+                          "Duplicate Rows", "Event Types", "Timestamp Range",
+                          "Transaction ID Consistency"]
+    assert names[10] == "Schema Match (items)"
+    assert names[-3:] == ["Item Coverage", "Schema Match (categories)", "Root Categories"]
+    by_name = {g[1]: g for g in got}
+    dup = quality_jobs.check_duplicates(spark, sf001).first()
+    assert by_name["Duplicate Rows"][2:] == (dup.status, dup.duplicate_rows)
+    txn = quality_jobs.check_transaction_ids(spark, sf001).first()
+    assert by_name["Transaction ID Consistency"][2:] == (txn.status, txn.missing_ids)
+    outside = sum(r.rows for r in quality_jobs.check_event_domain(spark, sf001).collect())
+    assert by_name["Event Types"][2:] == ("FAIL" if outside else "PASS", outside)
+    assert by_name["Timestamp Range"][3] == quality_jobs.timestamp_range(spark, sf001).first().days
+    nulls = {(r.table_name, r.column_name): r for r in quality_jobs.check_nulls(spark, sf001).collect()}
+    for c in events:
+        n = nulls[("click_events", c)]
+        assert by_name[f"Missing Values — {c}"][2:] == (n.status, n.null_count)
+    prop_missing = [n for n in names if n.startswith("Missing — ")]
+    assert prop_missing == [f"Missing — {c}" for (t, c) in nulls if t == "item_properties"]
+    assert by_name["Schema Match"][2:] == ("PASS", 5)
+    cats = quality_jobs.category_summary(spark, sf001).first()
+    assert by_name["Root Categories"][3] == cats.root_categories
+    files = [f for f in os.listdir(report_path) if f.endswith(".json")]
+    doc = json.loads(open(os.path.join(report_path, files[0])).read())
+    assert len(doc["checks"]) == len(got) and "run_time" in doc and "events" in doc
