@@ -1,9 +1,8 @@
 """Category tree: ancestry by walking parent links, and event roll-ups over subtrees.
 
 The tree is an adjacency list of about 1,700 categories whose size does not
-grow with traffic. Walks are iterative DataFrame joins, one per tree level
-(breadth-first from the roots) or per pointer-doubling round (for chains that
-never reach a root).
+grow with traffic. Walks are pointer-doubling rounds of DataFrame joins, a
+logarithmic number of them in the tree size.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from clickrec.operators.catalog import ITEM_ATTRIBUTES_SQL
 from clickrec.operators.features import CART, PURCHASE, VIEW
 from clickrec.operators.prepare import CLEANED_EVENTS_SQL
+from clickrec.session import checkpoint_root
 
 OK, ORPHAN, CYCLE = "ok", "orphan", "cycle"
 
@@ -26,45 +26,41 @@ def category_ancestry(tree: DataFrame) -> DataFrame:
     ``status`` is ok when the walk up the parent links reaches a root, orphan
     when it meets a parent missing from the table, cycle when it revisits a
     category. Non-ok rows have NULL root, depth and path.
+
+    Pointer doubling: every category holds a pointer up the tree and the path
+    segment below it; each round replaces the pointer by the pointer's pointer
+    and prepends that category's segment, so after ceil(log2(n)) + 1 rounds a
+    chain has either reached a root (pointer NULL), stopped at a missing
+    parent, or is circling. The tree is a fixed-size dimension table, so each
+    round broadcasts it and cuts the lineage with a checkpoint.
     """
-    nodes = tree.select("categoryid", "parentid").dropDuplicates(["categoryid"]).cache()
-    level = nodes.where(F.col("parentid").isNull()).select(
-        "categoryid", F.col("categoryid").alias("root_id"), F.lit(0).alias("depth"),
-        F.array(F.col("categoryid")).alias("path"))
-    reached = level
-    while True:
-        children = nodes.where(F.col("parentid").isNotNull()).alias("c").join(
-            level.alias("p"), F.col("c.parentid") == F.col("p.categoryid")).select(
-            F.col("c.categoryid"), F.col("p.root_id"), (F.col("p.depth") + 1).alias("depth"),
-            F.concat(F.col("p.path"), F.array(F.col("c.categoryid"))).alias("path"))
-        # A category on a cycle can never be a child of a reached category, so
-        # the walk ends after the deepest level; the tree is small and bounded.
-        children = children.cache()
-        if children.isEmpty():
-            break
-        reached = reached.unionByName(children)
-        level = children
-    ok = reached.select("categoryid", F.lit(OK).alias("status"), "root_id",
-                        F.col("depth").cast("int").alias("depth"), "path")
-    rest = nodes.join(ok.select("categoryid"), "categoryid", "left_anti")
-    # Pointer doubling over the unreached categories: after ceil(log2(n)) + 1
-    # rounds a chain either stops at a parent missing from the table (orphan)
-    # or keeps circling (cycle).
-    n = max(rest.count(), 1)
-    known = nodes.select(F.col("categoryid").alias("k"))
-    ptr = rest.select("categoryid", F.col("parentid").alias("ptr"))
+    spark = tree.sparkSession
+    checkpoint_root(spark)
+    nodes = tree.select("categoryid", "parentid").dropDuplicates(["categoryid"])
+    state = nodes.select("categoryid", F.col("parentid").alias("ptr"),
+                         F.array(F.col("categoryid")).alias("seg")).checkpoint()
+    n = state.count()
+    limit = n + 1
     for _ in range(int(math.ceil(math.log2(n + 1))) + 1):
-        nxt = ptr.alias("a").join(ptr.alias("b"), F.col("a.ptr") == F.col("b.categoryid"), "left") \
-            .select(F.col("a.categoryid"),
-                    F.coalesce(F.col("b.ptr"), F.col("a.ptr")).alias("ptr"))
-        ptr = nxt.cache()
-    status = ptr.join(known, F.col("ptr") == F.col("k"), "left").select(
-        "categoryid", F.when(F.col("k").isNull(), F.lit(ORPHAN)).otherwise(F.lit(CYCLE))
-        .alias("status"))
-    bad = status.select("categoryid", "status", F.lit(None).cast("long").alias("root_id"),
-                        F.lit(None).cast("int").alias("depth"),
-                        F.lit(None).cast("array<bigint>").alias("path"))
-    return ok.unionByName(bad)
+        up = F.broadcast(state.select(F.col("categoryid").alias("u_id"), F.col("ptr").alias("u_ptr"),
+                                      F.col("seg").alias("u_seg")))
+        joined = state.join(up, F.col("ptr") == F.col("u_id"), "left")
+        moving = F.col("u_id").isNotNull() & (F.size("seg") <= F.lit(limit))
+        state = joined.select(
+            "categoryid",
+            F.when(moving, F.col("u_ptr")).otherwise(F.col("ptr")).alias("ptr"),
+            F.when(moving, F.concat(F.col("u_seg"), F.col("seg"))).otherwise(F.col("seg"))
+            .alias("seg")).checkpoint()
+    known = F.broadcast(nodes.select(F.col("categoryid").alias("k")))
+    tagged = state.join(known, F.col("ptr") == F.col("k"), "left")
+    ok = F.col("ptr").isNull()
+    status = (F.when(ok, F.lit(OK)).when(F.col("k").isNull(), F.lit(ORPHAN))
+              .otherwise(F.lit(CYCLE)))
+    return tagged.select(
+        "categoryid", status.alias("status"),
+        F.when(ok, F.col("seg")[0]).cast("long").alias("root_id"),
+        F.when(ok, F.size("seg") - 1).cast("int").alias("depth"),
+        F.when(ok, F.col("seg")).cast("array<bigint>").alias("path"))
 
 
 def item_categories(attributes: DataFrame) -> DataFrame:
