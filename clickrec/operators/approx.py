@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clickrec.operators.features import VIEW, view_counts
+from clickrec.session import checkpoint_root
 
 PERCENTILES = [0.5, 0.9, 0.99, 0.999]
 
@@ -74,7 +75,10 @@ def approx_heavy_hitter_items(cleaned: DataFrame, phi: float = 0.001,
         yield pd.concat([out, pd.DataFrame({"itemid": [None], "n": [total]})], ignore_index=True)
 
     partial = views.mapInPandas(summarise, schema)
-    merged = partial.groupBy("itemid").agg(F.sum("n").alias("n"))
+    # The merged summary has at most (partitions x k) rows; it is checkpointed
+    # so the two scalars below do not rerun the per-partition summaries.
+    checkpoint_root(cleaned.sparkSession)
+    merged = partial.groupBy("itemid").agg(F.sum("n").alias("n")).checkpoint()
     total = merged.where(F.col("itemid").isNull()).agg(F.sum("n")).scalar()
     items = merged.where(F.col("itemid").isNotNull())
     # The (k+1)-th largest merged counter: subtracting it restores at most k counters.

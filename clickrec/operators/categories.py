@@ -29,28 +29,37 @@ def category_ancestry(tree: DataFrame) -> DataFrame:
 
     Pointer doubling: every category holds a pointer up the tree and the path
     segment below it; each round replaces the pointer by the pointer's pointer
-    and prepends that category's segment, so after ceil(log2(n)) + 1 rounds a
-    chain has either reached a root (pointer NULL), stopped at a missing
-    parent, or is circling. The tree is a fixed-size dimension table, so each
-    round broadcasts it and cuts the lineage with a checkpoint.
+    and prepends that category's segment, so within log2(depth) + 1 rounds a
+    chain has reached a root (pointer NULL), stopped at a missing parent, or
+    repeated a category (a cycle). The tree is a fixed-size dimension table,
+    so each round broadcasts it; rounds are cached and checkpointed every
+    fourth round.
     """
-    spark = tree.sparkSession
-    checkpoint_root(spark)
-    nodes = tree.select("categoryid", "parentid").dropDuplicates(["categoryid"])
+    checkpoint_root(tree.sparkSession)
+    nodes = tree.select("categoryid", "parentid").dropDuplicates(["categoryid"]).cache()
     state = nodes.select("categoryid", F.col("parentid").alias("ptr"),
-                         F.array(F.col("categoryid")).alias("seg")).checkpoint()
+                         F.array(F.col("categoryid")).alias("seg")).cache()
     n = state.count()
-    limit = n + 1
-    for _ in range(int(math.ceil(math.log2(n + 1))) + 1):
+    for i in range(int(math.ceil(math.log2(n + 1))) + 1):
         up = F.broadcast(state.select(F.col("categoryid").alias("u_id"), F.col("ptr").alias("u_ptr"),
                                       F.col("seg").alias("u_seg")))
         joined = state.join(up, F.col("ptr") == F.col("u_id"), "left")
-        moving = F.col("u_id").isNotNull() & (F.size("seg") <= F.lit(limit))
-        state = joined.select(
+        # A chain stops at a root (NULL pointer), at a missing parent, or as
+        # soon as its segment repeats a category (it has entered a cycle).
+        looped = F.size(F.array_distinct("seg")) < F.size("seg")
+        moving = F.col("u_id").isNotNull() & ~looped
+        nxt = joined.select(
             "categoryid",
             F.when(moving, F.col("u_ptr")).otherwise(F.col("ptr")).alias("ptr"),
             F.when(moving, F.concat(F.col("u_seg"), F.col("seg"))).otherwise(F.col("seg"))
-            .alias("seg")).checkpoint()
+            .alias("seg"), moving.alias("moved"))
+        # Each round reads the previous one twice; a checkpoint every few
+        # rounds keeps the plan from doubling without bound.
+        nxt = nxt.checkpoint() if i % 4 == 3 else nxt.cache()
+        done = nxt.where("moved").isEmpty()
+        state = nxt.drop("moved")
+        if done:
+            break
     known = F.broadcast(nodes.select(F.col("categoryid").alias("k")))
     tagged = state.join(known, F.col("ptr") == F.col("k"), "left")
     ok = F.col("ptr").isNull()
