@@ -166,3 +166,31 @@ SELECT file_name, count(*) FILTER (WHERE line_no <> 0 AND {_CR} <> '') AS data_l
        CAST(sum(octet_length(encode(line)) + 1) AS BIGINT) AS bytes
 FROM event_csv_lines GROUP BY file_name
 """
+
+
+def read_csv_lines(spark, paths: str | list[str], expected: list[str] = EVENT_COLUMNS) -> DataFrame:
+    """Headered CSV files as (file_name, line_no, line) rows, header lines numbered 0.
+
+    Files are read as splittable text; a line is taken as its file's header
+    when its fields are exactly the expected column names in some order, so
+    each file binds its columns by its own header even when files order
+    them differently. Data lines get ``line_no`` 1 (their position is not
+    needed to bind or parse them).
+    """
+    paths = [paths] if isinstance(paths, str) else paths
+    raw = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_name"),
+                                        F.col("value").alias("line"))
+    fields = F.transform(_fields(strip_cr(F.col("line"))), F.trim)
+    is_header = (F.size(fields) == len(expected)) & (
+        F.size(F.array_intersect(fields, F.array(*[F.lit(c) for c in expected]))) == len(expected))
+    return raw.select("file_name", F.when(is_header, F.lit(0)).otherwise(F.lit(1))
+                      .cast("long").alias("line_no"), "line")
+
+
+def read_raw_csv(spark, paths: str | list[str], expected: list[str] = EVENT_COLUMNS) -> DataFrame:
+    """Typed event rows from headered CSV files, columns bound by header name.
+
+    Unparseable lines are dropped here; use :func:`quarantined_lines` on
+    :func:`read_csv_lines` to keep them with their reasons.
+    """
+    return ingest_event_csv(read_csv_lines(spark, paths, expected)).select(*expected)

@@ -68,3 +68,13 @@ SELECT response_id, CAST(position AS INTEGER) AS position, snapshot,
        {_DBL.format(f="avg_sentiment")} AS avg_sentiment
 FROM e
 """
+
+
+def read_json_records(spark, path: str) -> DataFrame:
+    """A landed JSON array of product records (one file may hold the whole array)."""
+    schema = "itemid string, view_count string, popularity_score string, avg_sentiment string"
+    raw = spark.read.schema(schema).option("multiLine", True).json(path)
+    return raw.select(parse_integral(F.col("itemid")).alias("itemid"),
+                      parse_integral(F.col("view_count")).alias("view_count"),
+                      F.col("popularity_score").try_cast("double").alias("popularity_score"),
+                      F.col("avg_sentiment").try_cast("double").alias("avg_sentiment"))

@@ -41,3 +41,27 @@ def test_reordered_header_quotes_and_bad_lines(spark):
     manifest = csv_lines.ingest_manifest(df).first()
     assert manifest.data_lines == 5
     assert manifest.bytes == sum(len(x[2].encode()) + 1 for x in lines)
+
+
+def test_read_raw_csv_binds_each_file_by_its_header(spark, scratch):
+    # Made-up files: the second lists the columns in another order.
+    import os
+    folder = f"{scratch}/raw-csv"
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write("timestamp,visitorid,event,itemid,transactionid\n1000,1,view,10,\n2000,2,transaction,20,7\n")
+    with open(f"{folder}/b.csv", "w") as f:
+        f.write("itemid,event,visitorid,transactionid,timestamp\r\n30,addtocart,3,NA,3000\r\n\r\n")
+    rows = sorted(tuple(r) for r in csv_lines.read_raw_csv(spark, folder).collect())
+    assert rows == [(1000, 1, "view", 10, None), (2000, 2, "transaction", 20, 7),
+                    (3000, 3, "addtocart", 30, None)]
+
+
+def test_read_json_records(spark, scratch):
+    from clickrec.sources.popularity import read_json_records
+    path = f"{scratch}/payload.json"
+    with open(path, "w") as f:
+        f.write('[{"itemid": 5, "view_count": 3, "popularity_score": 0.5},\n'
+                ' {"itemid": "6", "view_count": 1, "popularity_score": null, "avg_sentiment": 0.4}]')
+    rows = sorted(tuple(r) for r in read_json_records(spark, path).collect())
+    assert rows == [(5, 3, 0.5, None), (6, 1, None, 0.4)]
