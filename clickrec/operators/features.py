@@ -247,3 +247,31 @@ WITH m AS ({ITEM_METRICS_SQL}),
 a AS ({ITEM_ATTRIBUTES_SQL})
 SELECT m.*, a."790", a.available, a.categoryid FROM m LEFT JOIN a USING (itemid)
 """
+
+
+def item_to_item_recommendations(cooccurrence: DataFrame, k: int = 10) -> DataFrame:
+    """For each item, the k items most often co-viewed with it (ties by lower id).
+
+    Each unordered pair is turned into both directed pairs; the rank filter
+    lets Spark keep k rows per item within each partition before the shuffle,
+    so a popular item with many neighbours does not ship them all.
+    """
+    both = cooccurrence.select(F.col("itemid_a").alias("itemid"), F.col("itemid_b").alias("other"),
+                               "co_view_count").unionByName(
+        cooccurrence.select(F.col("itemid_b").alias("itemid"), F.col("itemid_a").alias("other"),
+                            "co_view_count"))
+    w = Window.partitionBy("itemid").orderBy(F.desc("co_view_count"), F.asc("other"))
+    return (both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("itemid", F.col("rank").cast("int").alias("rank"),
+                    F.col("other").alias("similar_itemid"), "co_view_count"))
+
+
+ITEM_TO_ITEM_RECOMMENDATIONS_SQL = f"""
+WITH p AS ({ITEM_COOCCURRENCE_FULL_SQL}),
+d AS (SELECT itemid_a AS itemid, itemid_b AS other, co_view_count FROM p
+      UNION ALL SELECT itemid_b, itemid_a, co_view_count FROM p)
+SELECT itemid, rank, other AS similar_itemid, co_view_count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY itemid ORDER BY co_view_count DESC, other)
+                 AS INTEGER) AS rank FROM d)
+WHERE rank <= 10
+"""

@@ -84,3 +84,9 @@ def test_explore(cleaned, sf001, fn, sql):
 
 def test_item_popularity(raw, sf001):
     assert_same(explore.item_popularity(raw), explore.ITEM_POPULARITY_SQL, sf001)
+
+
+def test_item_to_item_recommendations(spark, sf001):
+    from clickrec.plans import features as jobs
+    assert_same(jobs.item_to_item_recommendations(spark, sf001),
+                features.ITEM_TO_ITEM_RECOMMENDATIONS_SQL, sf001)
