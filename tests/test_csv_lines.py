@@ -60,6 +60,7 @@ def test_read_raw_csv_binds_each_file_by_its_header(spark, scratch):
 def test_read_json_records(spark, scratch):
     from clickrec.sources.popularity import read_json_records
     path = f"{scratch}/payload.json"
+    # A made-up service payload: one id as a string, one NULL score, one missing field.
     with open(path, "w") as f:
         f.write('[{"itemid": 5, "view_count": 3, "popularity_score": 0.5},\n'
                 ' {"itemid": "6", "view_count": 1, "popularity_score": null, "avg_sentiment": 0.4}]')
