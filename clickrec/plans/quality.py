@@ -70,10 +70,12 @@ def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, root: str, report_path: str | None = None,
-                        run_time: dt.datetime | None = None) -> DataFrame:
+                        run_time: dt.datetime | None = None,
+                        raise_on_fail: bool = False) -> DataFrame:
     """Run every check in order, save the JSON report document, return the checks.
 
-    A FAIL status never stops the run; only an exception would.
+    A FAIL status does not stop the run unless ``raise_on_fail`` is set, in
+    which case the report is still written first.
     """
     events, props, tree = _events(spark, root), _props(spark, root), read_category_tree(spark, root)
     checks = ops.quality_report(events, props, tree).cache()
@@ -82,4 +84,8 @@ def data_quality_report(spark: SparkSession, root: str, report_path: str | None
         checks, {"events": ops.events_summary(events), "items": ops.item_coverage(props),
                  "categories": ops.category_summary(tree)},
         path, run_time or dt.datetime.now(dt.timezone.utc))
+    if raise_on_fail:
+        failed = [r.check for r in checks.where("status = 'FAIL'").select("check").collect()]
+        if failed:
+            raise RuntimeError(f"data quality checks failed: {', '.join(failed)}")
     return checks

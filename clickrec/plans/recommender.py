@@ -84,18 +84,21 @@ def recommend_for_requests(spark: SparkSession, root: str, default_k: int = 10,
 
 
 def evaluate_ratings(r: DataFrame, n_factors: int = 50, k: int = 10, seed: int = 42,
-                     test_fraction: float = 0.2) -> tuple[DataFrame, SvdModel]:
+                     test_fraction: float = 0.2, holdout: bool = True) -> tuple[DataFrame, SvdModel]:
     """Hold out a share of ratings, fit on the rest, rank unseen items, measure.
 
     Returns a one-row frame of mean precision, recall and NDCG at k (4
     decimals) with evaluated and skipped user counts, and the fitted model.
     Test users the model lacks (no training rows) are skipped and counted;
-    test items unknown to the model stay in the truth as misses.
+    test items unknown to the model stay in the truth as misses. With
+    ``holdout=False`` the model is fitted on all ratings, test rows included
+    (it has then seen the items it is scored on), and only the ranking
+    excludes training items.
     """
     split = ranking.split_interactions(r, seed, test_fraction).cache()
     train = split.where(F.col("split") == ranking.TRAIN)
     test = split.where(F.col("split") == ranking.TEST)
-    model = fit_svd(train, n_factors)
+    model = fit_svd(train if holdout else split, n_factors)
     test_users = test.select("visitorid").distinct()
     known = model.user_factors.select("visitorid")
     evaluated = test_users.join(known, "visitorid", "left_semi")

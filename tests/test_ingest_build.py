@@ -57,3 +57,22 @@ def test_latest_snapshot_of_empty_table_is_error(spark):
 def test_failed_fetches_report(spark, sf001):
     rows = popularity.failed_fetches(read_api_responses(spark, sf001)).collect()
     assert sum(r.fetches for r in rows) == read_api_responses(spark, sf001).count()
+
+
+def test_file_manifest_counts_lines_and_bytes(spark, scratch):
+    import os
+    from clickrec.sources.storage import file_manifest
+    folder = f"{scratch}/manifest"
+    os.makedirs(folder, exist_ok=True)
+    text = "timestamp,visitorid,event,itemid,transactionid\r\n1,2,view,3,\r\n\r\n4,5,view,6,\r\n"
+    with open(f"{folder}/a.csv", "w", newline="") as f:
+        f.write(text)
+    row = file_manifest(spark, folder).first()
+    assert (row.data_lines, row.bytes) == (2, len(text.encode()))
+
+
+def test_quality_report_can_raise_on_fail(spark, sf0001, scratch):
+    from clickrec.plans import quality as quality_jobs
+    with pytest.raises(RuntimeError):
+        quality_jobs.data_quality_report(spark, sf0001, report_path=f"{scratch}/qr-raise",
+                                         raise_on_fail=True)
