@@ -15,7 +15,10 @@ from clickrec.plans import catalog as catalog_jobs
 from clickrec.plans import cleaning, exploration
 from clickrec.plans import features as feature_jobs
 from clickrec.plans import quality as quality_jobs
-from clickrec.sources import csv_lines
+from clickrec.operators import ranking
+from clickrec.plans import build, ingest, recommender
+from clickrec.plans import feature_store as feature_store_jobs
+from clickrec.sources import csv_lines, popularity
 from clickrec.sources.tables import read_click_events, read_event_csv_lines
 from tests.oracle import assert_same
 
@@ -46,17 +49,57 @@ CASES = [
     (quality_jobs.events_summary, quality.EVENTS_SUMMARY_SQL),
     (activity_jobs.visitor_sessions, activity.VISITOR_SESSIONS_SQL),
     (activity_jobs.transaction_baskets, activity.TRANSACTION_BASKETS_SQL),
+    (cleaning.drop_duplicate_events, prepare.DISTINCT_EVENTS_SQL),
+    (cleaning.add_time_features, prepare.TIME_FEATURES_SQL),
+    (cleaning.filter_active_users, prepare.ACTIVE_VISITOR_ROWS_SQL),
+    (cleaning.cap_events_prefix, prepare.CAPPED_EVENTS_SQL),
+    (exploration.event_distribution, explore.EVENT_DISTRIBUTION_SQL),
+    (exploration.daily_activity, explore.DAILY_ACTIVITY_SQL),
+    (exploration.hourly_activity, explore.HOURLY_ACTIVITY_SQL),
+    (exploration.conversion_funnel, explore.CONVERSION_FUNNEL_SQL),
+    (exploration.top_viewed_items, features.TOP_VIEWED_ITEMS_SQL),
+    (feature_jobs.item_cooccurrence_full, features.ITEM_COOCCURRENCE_FULL_SQL),
+    (catalog_jobs.latest_properties, catalog.LATEST_PROPERTIES_SQL),
+    (catalog_jobs.transaction_price_asof, catalog.TRANSACTION_PRICE_ASOF_SQL),
+    (quality_jobs.check_event_domain, quality.CHECK_EVENT_DOMAIN_SQL),
+    (quality_jobs.timestamp_range, quality.TIMESTAMP_RANGE_SQL),
+    (quality_jobs.check_transaction_ids, quality.CHECK_TRANSACTION_IDS_SQL),
+    (quality_jobs.check_future_timestamps, quality.CHECK_FUTURE_TIMESTAMPS_SQL),
+    (quality_jobs.item_coverage, quality.ITEM_COVERAGE_SQL),
+    (quality_jobs.category_summary, quality.CATEGORY_SUMMARY_SQL),
+    (quality_jobs.late_arrivals_report, quality.LATE_ARRIVALS_REPORT_SQL),
+    (activity_jobs.daily_top_items, activity.DAILY_TOP_ITEMS_SQL),
+    (activity_jobs.rolling_active_visitors, activity.ROLLING_ACTIVE_VISITORS_SQL),
+    (activity_jobs.visitor_funnel_reach, activity.VISITOR_FUNNEL_REACH_SQL),
+    (recommender.index_ids, ranking.INDEX_IDS_SQL),
+    (recommender.matrix_stats, ranking.MATRIX_STATS_SQL),
+    (recommender.split_interactions, ranking.SPLIT_INTERACTIONS_SQL),
+    (recommender.sample_test_users, ranking.SAMPLE_TEST_USERS_SQL),
+    (ingest.land_raw_sources, ingest.LAND_RAW_SOURCES_SQL),
+    (ingest.read_latest_snapshot, ingest.READ_LATEST_SNAPSHOT_SQL),
+    (ingest.land_popularity_payloads, popularity.POPULARITY_RECORDS_SQL),
+    (ingest.item_features_with_popularity, ingest.ITEM_FEATURES_WITH_POPULARITY_SQL),
+    (build.build_features, build.BUILD_FEATURES_SQL),
+    (build.conform_to_warehouse, build.CONFORM_TO_WAREHOUSE_SQL),
+    (feature_store_jobs.item_feature_view, feature_store_jobs.ITEM_FEATURE_VIEW_SQL),
+    (feature_store_jobs.lookup_online_features, feature_store_jobs.LOOKUP_ONLINE_FEATURES_SQL),
+    (feature_jobs.item_to_item_recommendations, features.ITEM_TO_ITEM_RECOMMENDATIONS_SQL),
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}"
+                                                for c in CASES])
 def test_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
 
 
-def test_odd_csv_lines(spark, odd):
-    assert_same(csv_lines.ingest_event_csv(read_event_csv_lines(spark, odd)),
-                csv_lines.INGEST_EVENT_CSV_SQL, odd)
+@pytest.mark.parametrize("fn,sql", [
+    (csv_lines.ingest_event_csv, csv_lines.INGEST_EVENT_CSV_SQL),
+    (csv_lines.check_types, csv_lines.CHECK_TYPES_SQL),
+    (csv_lines.ingest_manifest, csv_lines.INGEST_MANIFEST_SQL),
+])
+def test_odd_csv_lines(spark, odd, fn, sql):
+    assert_same(fn(read_event_csv_lines(spark, odd)), sql, odd)
 
 
 def test_cleaning_is_idempotent(spark, odd):
