@@ -8,10 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with runtime
-# skew splitting (one visitor can hold a large share of all events), partitions
-# sized by bytes rather than by count (scans split at 256 MB, shuffles coalesced
-# towards 64 MB, so the shuffle partition count only sets an upper bound), and
-# no UI.
+# skew splitting (one visitor can hold a large share of all events), scans split
+# at 256 MB and shuffles coalesced at run time (on a busy cluster also set
+# spark.sql.adaptive.coalescePartitions.parallelismFirst=false so partitions
+# approach the 64 MB advisory size), and no UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,7 +20,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
