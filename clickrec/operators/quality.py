@@ -264,11 +264,21 @@ def write_quality_report(checks: DataFrame, summaries: dict[str, DataFrame], pat
 _VALID_TS = ('CASE WHEN "timestamp" BETWEEN -9223372036854 AND 9223372036854 '
              'THEN "timestamp" END')
 
-CHECK_SCHEMA_SQL = """
-SELECT * FROM (VALUES
-  ('click_events', 'FAIL', []::VARCHAR[], ['snapshot']),
-  ('item_properties', 'FAIL', []::VARCHAR[], ['source_file']),
-  ('category_tree', 'PASS', []::VARCHAR[], []::VARCHAR[])) AS t(table_name, status, missing, extra)
+_EXPECTED_SQL = ", ".join(f"('{t}', '{c}')" for t, cols in EXPECTED_COLUMNS.items() for c in cols)
+
+CHECK_SCHEMA_SQL = f"""
+WITH t(table_name) AS (VALUES ('click_events'), ('item_properties'), ('category_tree')),
+have AS (SELECT table_name, column_name FROM information_schema.columns
+         WHERE table_name IN (SELECT table_name FROM t)),
+want(table_name, column_name) AS (VALUES {_EXPECTED_SQL}),
+missing AS (SELECT table_name, list_sort(list(column_name)) AS l
+            FROM (SELECT * FROM want EXCEPT SELECT * FROM have) GROUP BY 1),
+extra AS (SELECT table_name, list_sort(list(column_name)) AS l
+          FROM (SELECT * FROM have EXCEPT SELECT * FROM want) GROUP BY 1)
+SELECT t.table_name,
+       CASE WHEN m.l IS NULL AND x.l IS NULL THEN 'PASS' ELSE 'FAIL' END AS status,
+       coalesce(m.l, []::VARCHAR[]) AS missing, coalesce(x.l, []::VARCHAR[]) AS extra
+FROM t LEFT JOIN missing m USING (table_name) LEFT JOIN extra x USING (table_name)
 """
 
 _NULLS = """
