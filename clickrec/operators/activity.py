@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickrec.functions import epoch_ms_date, rate
 from clickrec.operators.features import CART, PURCHASE, VIEW
 from clickrec.operators.prepare import CLEANED_EVENTS_SQL
 
@@ -184,3 +185,31 @@ FROM ({CLEANED_EVENTS_SQL})
 WHERE event = 'transaction' AND transactionid <> -1
 GROUP BY transactionid
 """
+
+
+def session_conversion(sessions: DataFrame) -> DataFrame:
+    """Per UTC date of session start: sessions, those reaching a cart and a purchase.
+
+    Rates divide by sessions, rounded to 4 decimals with halves to even.
+    """
+    day = epoch_ms_date(F.unix_millis("session_start"))
+    agg = sessions.groupBy(day.alias("date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("carts") > 0).alias("cart_sessions"),
+        F.count_if(F.col("purchases") > 0).alias("purchase_sessions"))
+    return agg.select("date", "sessions", "cart_sessions", "purchase_sessions",
+                      rate("cart_sessions", "sessions").alias("cart_rate"),
+                      rate("purchase_sessions", "sessions").alias("purchase_rate"))
+
+
+SESSION_CONVERSION_SQL = f"""
+SELECT CAST(session_start AS DATE) AS date, count(*) AS sessions,
+       count(*) FILTER (WHERE carts > 0) AS cart_sessions,
+       count(*) FILTER (WHERE purchases > 0) AS purchase_sessions,
+       round_even(CAST(count(*) FILTER (WHERE carts > 0) AS DOUBLE) / count(*) * 10000, 0) / 10000
+         AS cart_rate,
+       round_even(CAST(count(*) FILTER (WHERE purchases > 0) AS DOUBLE) / count(*) * 10000, 0) / 10000
+         AS purchase_rate
+FROM ({VISITOR_SESSIONS_SQL})
+GROUP BY 1
+"""

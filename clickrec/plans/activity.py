@@ -38,3 +38,8 @@ def approx_item_view_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_heavy_hitter_items(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_heavy_hitter_items(cleaned_events(spark, root))
+
+
+def session_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of visitor sessions that reach a cart and a purchase."""
+    return activity.session_conversion(activity.visitor_sessions(cleaned_events(spark, root)))

@@ -19,6 +19,7 @@ from clickrec.operators.prepare import CLEANED_EVENTS_SQL
     (jobs.rolling_active_visitors, activity.ROLLING_ACTIVE_VISITORS_SQL),
     (jobs.visitor_funnel_reach, activity.VISITOR_FUNNEL_REACH_SQL),
     (jobs.transaction_baskets, activity.TRANSACTION_BASKETS_SQL),
+    (jobs.session_conversion, activity.SESSION_CONVERSION_SQL),
 ])
 def test_against_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
