@@ -8,7 +8,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrec.operators import features, ranking
+from clickrec.operators import explore, features, ranking
 from clickrec.operators.svd import SvdModel, fit_svd, load_model, save_model
 from clickrec.plans.cleaning import cleaned_events
 from clickrec.session import new_work_dir
@@ -133,3 +133,12 @@ def write_run_metrics(spark: SparkSession, metrics: dict, params: dict, path: st
               **{k: float(v) for k, v in metrics.items()}}
     spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1) \
         .write.mode("append").text(path)
+
+
+def recommendation_coverage(spark: SparkSession, root: str, k: int = 10,
+                            n_factors: int = 50) -> DataFrame:
+    """How much of the catalog, and of its long tail, the batch recommendations show."""
+    model, r = _fit_all(spark, root, n_factors)
+    recs = ranking.top_k_unseen(model.scaled_user_factors(), model.item_factors, r, k)
+    tail = explore.item_long_tail(cleaned_events(spark, root))
+    return ranking.recommendation_coverage(recs, model.item_factors, tail)

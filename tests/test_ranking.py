@@ -105,3 +105,23 @@ def test_evaluate_sanity(spark, sf001):
     split = ranking.split_interactions(recommender.ratings(spark, sf001))
     test_users = split.where(F.col("split") == "test").select("visitorid").distinct().count()
     assert row.users_evaluated + row.users_skipped == test_users
+
+
+def test_recommendation_coverage_matches_pandas(spark):
+    import math
+    # Made-up recommendations, model items and popularity ranks.
+    recs = spark.createDataFrame([(1, 1, 10), (1, 2, 11), (2, 1, 10), (2, 2, 15)],
+                                 "visitorid long, rank int, itemid long")
+    model_items = spark.createDataFrame([(i, [0.0]) for i in range(10, 20)],
+                                        "itemid long, factors array<double>")
+    tail = spark.createDataFrame([(10 + i, 100 - i, i) for i in range(8)],
+                                 "itemid long, views long, rank long")
+    row = ranking.recommendation_coverage(recs, model_items, tail).first()
+    head = {10 + i for i in range(math.ceil(0.2 * 8))}
+    items = set(range(10, 20))
+    shown = {10, 11, 15}
+    tail_items = items - head
+    assert (row.model_items, row.recommended_items) == (10, 3)
+    assert row.coverage == round(3 / 10, 4)
+    assert (row.tail_items, row.recommended_tail_items) == (len(tail_items), len(shown & tail_items))
+    assert row.tail_coverage == round(len(shown & tail_items) / len(tail_items), 4)
