@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -140,11 +141,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "d
                       text_column: str = "text") -> DataFrame:
     """Predict the language of every whole text.
 
-    Returns one row per input row: the id, ``lang_pred`` and ``score``, the
-    posterior probability of that language under equal priors. Texts that are
-    null or have no letter get ``und`` with score 0, and so does everything if
-    the model was fitted on no rows. Repeated rows, null ids and empty tables
-    are allowed.
+    Returns one row per input row: the id, ``lang_pred``, ``score`` (the posterior
+    probability of that language under equal priors) and the input row as struct
+    ``row``. Texts that are null or have no letter get ``und`` with score 0, and
+    so does everything if the model was fitted on no rows. Repeated rows, null
+    ids and empty tables are allowed.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -165,17 +166,17 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "d
         best = max(total)
         return model.languages[total.index(best)], 1 / sum(math.exp(t - best) for t in total)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("lang_pred string, score double")
+    def languages(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         cache: dict = {}
-        for batch in batches:
-            rows = [predict(text.as_py(), cache) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([r[0] for r in rows], pa.string()),
-                 pa.array([r[1] for r in rows], pa.float64())], names=["id", "lang_pred", "score"])
-
-    slim = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return slim.mapInArrow(read, "id long, lang_pred string, score double"
-                           ).withColumnRenamed("id", id_column)
+        for batch in texts:
+            yield pd.DataFrame([predict(text, cache) for text in batch],
+                               columns=["lang_pred", "score"])
+
+    return docs.select(
+        F.col(id_column), languages(text_column).alias("found"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    ).select(id_column, "found.lang_pred", "found.score", "row")
 
 
 def fold(id_column: str, folds: int = 5) -> Column:

@@ -86,7 +86,7 @@ def in_training_order(mixed: DataFrame) -> DataFrame:
 
     ``mixed`` comes from ``mix_sources``; the columns are those of its input.
     """
-    copies = mixed.where("copies > 0").select(
-        "row", (F.col("finish") + F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-                * F.col("source_size") / F.col("target")).alias("finish"))
-    return copies.orderBy("finish").select("row.*")
+    copies = mixed.where("copies > 0").withColumn(
+        "turn", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    later = F.try_divide(F.col("turn") * F.col("source_size"), F.col("target"))
+    return copies.orderBy(F.col("finish") + later).select("row.*")

@@ -11,6 +11,7 @@ from clickrec.llm.language import fit_languages, fold, identify_language, vocabu
 from clickrec.llm.mixing import mix_sources
 from clickrec.llm.packing import pack_documents
 from clickrec.llm.pseudonyms import pseudonymise
+from clickrec.llm.scoring import score_texts
 from clickrec.llm.sharding import interleave_shards
 from clickrec.llm.simhash import simhash_groups
 from clickrec.llm.templates import extract_main_text
@@ -70,3 +71,10 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every web page."""
     return extract_main_text(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of all documents, learned from four of five folds."""
+    return score_texts(documents(spark, root), fold("doc_id") != 1).select(
+        "doc_id", F.coalesce(fold("doc_id") == 1, F.lit(False)).alias("held_out"), "n_tokens",
+        "n_known", "train_tokens", "base_score", "score")
