@@ -36,5 +36,7 @@ def parse_integral(text: str | Column) -> Column:
     """
     t = F.trim(_col(text))
     as_dec = t.try_cast("decimal(38,9)")
-    integral = F.when(as_dec == F.floor(as_dec), as_dec)
+    # The decimal keeps nine places; a later digit is a fraction all the same.
+    rounded = t.rlike(r"\.\d{9}\d*[1-9]")
+    integral = F.when((as_dec == F.floor(as_dec)) & ~rounded, as_dec)
     return integral.try_cast("long")

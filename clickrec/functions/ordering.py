@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickrec.session import new_work_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str, base: int = 0) -> DataFrame:
     """Add ``name``: each row's position in the total order ``order``, from ``base``.
 
     A plain ``row_number().over(Window.orderBy(...))`` pulls every row into one
-    task. Instead the frame is range-partitioned and sorted, each partition
-    numbers its own rows, and a per-partition offset (one small row per
-    partition) is added. ``order`` must be a total order for stable results.
+    task. Instead the frame is range-partitioned, each partition numbers its own
+    rows, and a per-partition offset (one small row per partition) is added. The
+    partitioned frame is stored first: planned twice, a range shuffle may draw
+    other boundaries, and rows would meet the wrong offset. ``order`` must be a
+    total order for stable results.
     """
     pid = "__rank_part"
-    ranked = df.orderBy(*order).withColumn(pid, F.spark_partition_id())
+    path = new_work_dir(df.sparkSession, "row-numbers")
+    df.orderBy(*order).withColumn(pid, F.spark_partition_id()).write.parquet(path)
+    ranked = df.sparkSession.read.parquet(path)
     local = ranked.withColumn(
         "__rank_local", F.row_number().over(Window.partitionBy(pid).orderBy(*order)))
     sizes = ranked.groupBy(pid).agg(F.count(F.lit(1)).alias("__rank_size"))

@@ -32,7 +32,7 @@ def category_ancestry(tree: DataFrame) -> DataFrame:
     and prepends that category's segment, so within log2(depth) + 1 rounds a
     chain has reached a root (pointer NULL), stopped at a missing parent, or
     repeated a category (a cycle). The tree is a fixed-size dimension table,
-    so each round broadcasts it; rounds are cached and checkpointed every
+    so a round is a small join; rounds are cached and checkpointed every
     fourth round.
     """
     checkpoint_root(tree.sparkSession)
@@ -41,8 +41,8 @@ def category_ancestry(tree: DataFrame) -> DataFrame:
                          F.array(F.col("categoryid")).alias("seg")).cache()
     n = state.count()
     for i in range(int(math.ceil(math.log2(n + 1))) + 1):
-        up = F.broadcast(state.select(F.col("categoryid").alias("u_id"), F.col("ptr").alias("u_ptr"),
-                                      F.col("seg").alias("u_seg")))
+        up = state.select(F.col("categoryid").alias("u_id"), F.col("ptr").alias("u_ptr"),
+                          F.col("seg").alias("u_seg"))
         joined = state.join(up, F.col("ptr") == F.col("u_id"), "left")
         # A chain stops at a root (NULL pointer), at a missing parent, or as
         # soon as its segment repeats a category (it has entered a cycle).
@@ -60,7 +60,7 @@ def category_ancestry(tree: DataFrame) -> DataFrame:
         state = nxt.drop("moved")
         if done:
             break
-    known = F.broadcast(nodes.select(F.col("categoryid").alias("k")))
+    known = nodes.select(F.col("categoryid").alias("k"))
     tagged = state.join(known, F.col("ptr") == F.col("k"), "left")
     ok = F.col("ptr").isNull()
     status = (F.when(ok, F.lit(OK)).when(F.col("k").isNull(), F.lit(ORPHAN))

@@ -63,15 +63,25 @@ def active_visitors(events: DataFrame, min_events: int = 2) -> DataFrame:
             .where(F.col("n") >= min_events).select("visitorid"))
 
 
+def _spread(events: DataFrame) -> DataFrame:
+    """Deal events out by more than their visitor.
+
+    A semi join on the visitor leaves all of a crawler's events in one task, and
+    later steps keyed by visitor would run on that partitioning. This shuffle
+    breaks it up and lets adaptive execution split the join itself.
+    """
+    return events.repartition("visitorid", "itemid", "timestamp")
+
+
 def filter_active_users(events: DataFrame, min_events: int = 2) -> DataFrame:
     """Rows of visitors with at least ``min_events`` rows; NULL visitors dropped.
 
-    The visitor counts are a map-side combined aggregate; the semi join is
-    left to adaptive execution, which splits the partition of a crawler-like
-    visitor into several tasks instead of one.
+    The visitor counts are a map-side combined aggregate, and the result is
+    spread by event, so a crawler-like visitor does not stay in one task.
     """
     cols = events.columns
-    return events.join(active_visitors(events, min_events), "visitorid", "left_semi").select(*cols)
+    return _spread(events.join(active_visitors(events, min_events), "visitorid", "left_semi")
+                   .select(*cols))
 
 
 def prepare_events(click_events: DataFrame, min_events: int = 2) -> DataFrame:
@@ -79,7 +89,7 @@ def prepare_events(click_events: DataFrame, min_events: int = 2) -> DataFrame:
     distinct = drop_duplicate_events(click_events)
     active = active_visitors(distinct, min_events)
     cleaned = fill_transaction_id(add_time_features(distinct))
-    return cleaned.join(active, "visitorid", "left_semi").select(*CLEANED_COLUMNS)
+    return _spread(cleaned.join(active, "visitorid", "left_semi").select(*CLEANED_COLUMNS))
 
 
 def cap_events_prefix(cleaned: DataFrame, n: int = 200_000) -> DataFrame:

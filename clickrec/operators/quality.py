@@ -167,14 +167,17 @@ def _check(ordinal, name, status, observed, details) -> F.Column:
                     details.alias("details"))
 
 
-def quality_report(events: DataFrame, props: DataFrame, tree: DataFrame) -> DataFrame:
+def quality_report(events: DataFrame, props: DataFrame, tree: DataFrame,
+                   event_names: list[str] | None = None,
+                   property_names: list[str] | None = None) -> DataFrame:
     """All checks in their fixed order with ordinal, status, observed value and details.
 
     ``events`` are the five event columns, ``props`` the four change-log
-    columns. One aggregate pass per table plus one for duplicates.
+    columns; ``event_names`` and ``property_names`` are the columns that the
+    stored files have, where these differ. One aggregate pass per table plus one for duplicates.
     """
-    e_missing, e_extra = schema_diff(events.columns, EVENT_COLUMNS)
-    p_missing, p_extra = schema_diff(props.columns, PROPERTY_COLUMNS)
+    e_missing, e_extra = schema_diff(event_names or events.columns, EVENT_COLUMNS)
+    p_missing, p_extra = schema_diff(property_names or props.columns, PROPERTY_COLUMNS)
     ev_cols = [c for c in EVENT_COLUMNS if c in events.columns]
     v = valid_epoch_ms("timestamp")
     ev = events.agg(

@@ -10,7 +10,8 @@ from clickrec.operators import prepare
 from clickrec.operators import quality as ops
 from clickrec.session import new_work_dir
 from clickrec.sources.tables import (
-    PROPERTY_COLUMNS, read_category_tree, read_click_events, read_item_properties,
+    PROPERTY_COLUMNS, SCHEMAS, file_columns, read_category_tree, read_click_events,
+    read_item_properties, table_path,
 )
 
 
@@ -23,10 +24,9 @@ def _props(spark, root):
 
 
 def check_schema(spark: SparkSession, root: str) -> DataFrame:
-    return ops.check_schema(spark, {
-        "click_events": read_click_events(spark, root),
-        "item_properties": read_item_properties(spark, root),
-        "category_tree": read_category_tree(spark, root)})
+    """Compare the columns of the stored files with the expected ones."""
+    return ops.check_schema(spark, {name: spark.read.parquet(table_path(root, name)) for name in
+                                    ("click_events", "item_properties", "category_tree")})
 
 
 def check_nulls(spark: SparkSession, root: str) -> DataFrame:
@@ -77,8 +77,15 @@ def data_quality_report(spark: SparkSession, root: str, report_path: str | None
     A FAIL status does not stop the run unless ``raise_on_fail`` is set, in
     which case the report is still written first.
     """
-    events, props, tree = _events(spark, root), _props(spark, root), read_category_tree(spark, root)
-    checks = ops.quality_report(events, props, tree).cache()
+    # Read by the expected schema even if a file departs from it: the report says so.
+    raw = {name: spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+           for name in ("click_events", "item_properties", "category_tree")}
+    events = prepare.event_columns(raw["click_events"])
+    props, tree = raw["item_properties"].select(*PROPERTY_COLUMNS), raw["category_tree"]
+    event_names, property_names = (
+        [c for c in file_columns(spark, root, name) if c != landed]
+        for name, landed in (("click_events", "snapshot"), ("item_properties", "source_file")))
+    checks = ops.quality_report(events, props, tree, event_names, property_names).cache()
     path = report_path or f"{new_work_dir(spark, 'data_quality_report')}/report"
     ops.write_quality_report(
         checks, {"events": ops.events_summary(events), "items": ops.item_coverage(props),

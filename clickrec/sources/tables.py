@@ -69,10 +69,21 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table ``name`` stored as ``<root>/<name>.parquet`` with its schema."""
+    """Read raw table ``name`` stored as ``<root>/<name>.parquet`` with its schema.
+
+    A column that the file lacks is an error; it would otherwise read as NULL.
+    """
+    missing = sorted(set(SCHEMAS[name].names) - set(file_columns(spark, root, name)))
+    if missing:
+        raise ValueError(f"{table_path(root, name)} lacks the columns {missing}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def file_columns(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The column names that the stored file of a raw table really has."""
+    return spark.read.parquet(table_path(root, name)).columns
+
+
 def read_click_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "click_events")
 
