@@ -92,7 +92,7 @@ def vocabulary(path: str) -> list[str]:
 
 
 def fit_languages(labelled: DataFrame, vocabulary_path: str, text_column: str = "text",
-                  language_column: str = "lang", sample_rows: int = 5000,
+                  language_column: str = "lang", sample_rows: int = 1000,
                   rounds: int = 2) -> LanguageModel:
     """Estimate the piece probabilities from labelled texts by expectation maximisation.
 
@@ -108,6 +108,8 @@ def fit_languages(labelled: DataFrame, vocabulary_path: str, text_column: str =
                    .select(F.col(language_column).cast("string").alias("lang"), F.explode(
                        F.regexp_extract_all(F.lower(text_column), F.lit(r"\p{L}+"), F.lit(0))
                    ).alias("word")).groupBy("lang", "word").count(), "language-words")
+    # The words fit into one small file but take long to segment, so all tasks share them.
+    spread = words.repartition(32)
     languages = tuple(r[0] for r in words.select("lang").distinct().orderBy("lang").collect())
     pieces = vocabulary(vocabulary_path)
     longest = max(map(len, pieces))
@@ -125,7 +127,7 @@ def fit_languages(labelled: DataFrame, vocabulary_path: str, text_column: str =
                  pa.array([k[1] for k in uses], pa.string()),
                  pa.array(uses.values(), pa.float64())], names=["lang", "piece", "uses"])
 
-        totals = (words.mapInArrow(count, "lang string, piece string, uses double")
+        totals = (spread.mapInArrow(count, "lang string, piece string, uses double")
                   .groupBy("lang", "piece").agg(F.sum("uses").alias("uses")).collect())
         uses = {(r["lang"], r["piece"]): r["uses"] for r in totals}
         smooth = 0.01
