@@ -175,8 +175,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "d
             yield pd.DataFrame([predict(text, cache) for text in batch],
                                columns=["lang_pred", "score"])
 
+    # Else a filter on the language would be moved down and run the model once more.
+    once = languages.asNondeterministic()
     return docs.select(
-        F.col(id_column), languages(text_column).alias("found"),
+        F.col(id_column), once(text_column).alias("found"),
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     ).select(id_column, "found.lang_pred", "found.score", "row")
 
