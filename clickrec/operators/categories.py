@@ -82,19 +82,21 @@ def category_event_rollup(cleaned: DataFrame, attributes: DataFrame,
                           ancestry: DataFrame) -> DataFrame:
     """Views, carts, purchases and distinct visitors per category over its subtree.
 
-    Events are first reduced per (item, visitor) with their three counts, so
-    the fan-out to every ancestor on the item's path multiplies that reduced
-    table, not the raw events.
+    Events are first reduced per (item, visitor), then per (category, visitor),
+    so the fan-out to every ancestor on the category's path multiplies that
+    reduced table, not the raw events.
     """
     ok = ancestry.where(F.col("status") == OK)
-    item_anc = item_categories(attributes).join(ok.select("categoryid", "path"), "categoryid") \
-        .select("itemid", F.explode("path").alias("ancestor"))
+    ancestors = ok.select("categoryid", F.explode("path").alias("ancestor"))
     e = F.col("event")
     per_pair = (cleaned.where(F.col("itemid").isNotNull())
                 .groupBy("itemid", "visitorid")
                 .agg(F.count_if(e == VIEW).alias("v"), F.count_if(e == CART).alias("c"),
                      F.count_if(e == PURCHASE).alias("p")))
-    rolled = per_pair.join(item_anc, "itemid").groupBy("ancestor").agg(
+    per_category = (per_pair.join(item_categories(attributes), "itemid")
+                    .groupBy("categoryid", "visitorid")
+                    .agg(*[F.sum(c).alias(c) for c in "vcp"]))
+    rolled = per_category.join(ancestors, "categoryid").groupBy("ancestor").agg(
         F.sum("v").alias("views"), F.sum("c").alias("carts"), F.sum("p").alias("purchases"),
         F.count_distinct("visitorid").alias("visitors"))
     out = ok.select("categoryid").join(

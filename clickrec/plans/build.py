@@ -28,7 +28,8 @@ def build_feature_tables(spark: SparkSession, events: DataFrame, props: DataFram
 
     Cleaned events and attributes are written first and read back, so the four
     aggregates share one computation and a lost executor recomputes from the
-    written table, not from the raw log. Reruns replace every output.
+    written table, not from the raw log. Reruns replace every output. A table
+    that the warehouse rejects is an error.
     """
     prepare.write_cleaned_events(prepare.prepare_events(events), f"{out}/events_cleaned")
     catalog.item_attributes(props).write.mode("overwrite").parquet(f"{out}/item_attributes")
@@ -40,8 +41,11 @@ def build_feature_tables(spark: SparkSession, events: DataFrame, props: DataFram
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         stored[name] = spark.read.parquet(f"{out}/{name}")
         counts.append((name, stored[name].count()))
-    warehouse.store(spark, stored, database, url=jdbc_url, properties=jdbc_properties,
-                    location=None if jdbc_url else f"{out}/warehouse")
+    loaded = warehouse.store(spark, stored, database, url=jdbc_url, properties=jdbc_properties,
+                             location=None if jdbc_url else f"{out}/warehouse")
+    rejected = [name for name, rows in loaded.items() if rows < 0]
+    if rejected:
+        raise ValueError(f"not loaded for NULL, repeated or overflowing values: {rejected}")
     return spark.createDataFrame(counts, "table_name string, rows long")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,7 @@ def daily_batch_run(spark: SparkSession, root: str, run_root: str | None = None,
     def build_stage() -> None:
         build.build_feature_tables(spark, read_click_events(spark, root),
                                    read_item_properties(spark, root), f"{run_root}/build",
-                                   database=f"clickrec_run_{abs(hash(run_root)) % 10**8}")
+                                   database=f"clickrec_run_{zlib.crc32(run_root.encode())}")
 
     def publish() -> None:
         users = spark.read.parquet(f"{run_root}/build/user_features")

@@ -80,7 +80,9 @@ def store(spark: SparkSession, tables: dict[str, DataFrame], database: str,
     """Replace each warehouse table with the conformed frame; returns rows stored.
 
     A table with NULL keys, duplicated keys or overflowing counts is not
-    loaded and is reported with -1.
+    loaded and is reported with -1. With a ``location``, each table is stored
+    in a folder of its own there, so that a later run replaces it even if its
+    catalog does not know the table.
     """
     stored = {}
     if url is None:
@@ -95,6 +97,9 @@ def store(spark: SparkSession, tables: dict[str, DataFrame], database: str,
         if url is not None:
             typed.write.mode("overwrite").jdbc(url, name, properties=properties or {})
         else:
-            typed.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+            writer = typed.write.mode("overwrite")
+            if location:
+                writer = writer.option("path", f"{location}/{name}")
+            writer.saveAsTable(f"{database}.{name}")
         stored[name] = int(report.rows)
     return stored

@@ -76,3 +76,14 @@ def test_quality_report_can_raise_on_fail(spark, sf0001, scratch):
     with pytest.raises(RuntimeError):
         quality_jobs.data_quality_report(spark, sf0001, report_path=f"{scratch}/qr-raise",
                                          raise_on_fail=True)
+
+
+def test_warehouse_replaces_tables_its_catalog_does_not_know(spark, scratch):
+    """As after a restart: another database name stands for a catalog that was lost."""
+    from clickrec.sources import warehouse
+    location = f"{scratch}/restarted-warehouse"
+    for database, rows in (("before_restart", [(1, 10, 3)]), ("after_restart", [(1, 10, 1), (2, 10, 2)])):
+        table = spark.createDataFrame(rows, "visitorid long, itemid long, implicit_rating int")
+        assert warehouse.store(spark, {"user_item_interactions": table}, database,
+                               location=location) == {"user_item_interactions": len(rows)}
+        assert spark.table(f"{database}.user_item_interactions").count() == len(rows)
