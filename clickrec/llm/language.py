@@ -7,13 +7,13 @@ product of the piece probabilities, which a forward pass computes in one sweep.
 
 from __future__ import annotations
 
-import math
 import os
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
@@ -28,60 +28,102 @@ WORD_START = "▁"
 LONGEST_PART = 48
 UNKNOWN = 1e-7
 CACHED_WORDS = 500_000
+# Parts of words that one numpy step works on.
+STEP = 4096
+KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``pieces`` maps a piece to its probability in each of ``languages``."""
+    """Piece probabilities: ``chances[i, k]`` belongs to the piece with key ``keys[i]``.
+
+    The keys ascend. The last row stands for any letter that is no piece.
+    """
 
     languages: tuple[str, ...]
-    pieces: dict[str, tuple[float, ...]]
+    keys: np.ndarray
+    chances: np.ndarray
     longest: int
 
 
-def parts(word: str) -> list[str]:
-    marked = WORD_START + word
-    return [marked[k:k + LONGEST_PART] for k in range(0, len(marked), LONGEST_PART)]
-
-
-def arcs(part: str, model: LanguageModel) -> list[tuple[int, int, tuple[float, ...]]]:
-    """All vocabulary pieces in ``part`` as (start, stop, probabilities), by stop."""
-    found, unknown = [], (UNKNOWN,) * len(model.languages)
-    get = model.pieces.get
-    for stop in range(1, len(part) + 1):
-        for start in range(max(0, stop - model.longest), stop):
-            chances = get(part[start:stop])
-            if chances:
-                found.append((start, stop, chances))
-            elif start == stop - 1:
-                found.append((start, stop, unknown))
+def piece_key(codes: np.ndarray) -> np.uint64:
+    """A 64-bit key of a piece, given as code points."""
+    key = np.zeros(1, np.uint64)
+    for code in codes:
+        key = key * KEY_FACTOR + np.uint64(code)
+    return key[0]
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def equally_long_parts(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words' parts as arrays of code points, one row a part, with the word of each row."""
+    parts, owner = [], []
+    for i, word in enumerate(words):
+        marked = WORD_START + word
+        for at in range(0, len(marked), LONGEST_PART):
+            parts.append(marked[at:at + LONGEST_PART])
+            owner.append(i)
+    sizes, owner = np.array([len(p) for p in parts], int), np.array(owner, int)
+    codes, begins = code_points("".join(parts)), np.cumsum(sizes) - sizes
+    for size in np.unique(sizes):
+        same = np.flatnonzero(sizes == size)
+        for at in range(0, len(same), STEP):
+            rows = same[at:at + STEP]
+            yield owner[rows], codes[begins[rows, None] + np.arange(size)]
+
+
+def arcs(codes: np.ndarray, model: LanguageModel) -> list[tuple]:
+    """Where pieces lie in equally long parts: (start, stop, rows, pieces), by start."""
+    found, size = [], codes.shape[1]
+    for start in range(size):
+        key = np.zeros(len(codes), np.uint64)
+        for stop in range(start + 1, min(size, start + model.longest) + 1):
+            key = key * KEY_FACTOR + codes[:, stop - 1]
+            piece = np.searchsorted(model.keys, key)
+            known = np.append(model.keys, np.uint64(0))[piece] == key
+            if stop == start + 1:
+                found.append((start, stop, np.arange(len(codes)),
+                              np.where(known, piece, len(model.keys))))
+            elif known.any():
+                rows = np.flatnonzero(known)
+                found.append((start, stop, rows, piece[rows]))
     return found
 
 
-def log_chances(word: str, model: LanguageModel) -> list[float]:
-    """Log probability of ``word`` in every language, summed over its segmentations."""
-    total = [0.0] * len(model.languages)
-    for part in parts(word):
-        found = arcs(part, model)
-        for k in range(len(total)):
-            forward = [1.0] + [0.0] * len(part)
-            for start, stop, chances in found:
-                forward[stop] += forward[start] * chances[k]
-            total[k] += math.log(forward[-1])
+def forward(found: list[tuple], shape: tuple[int, int], chances: np.ndarray) -> np.ndarray:
+    """Probability of each part's first letters, summed over segmentations: (letters, row, language)."""
+    total = np.zeros((shape[1] + 1, shape[0], chances.shape[1]))
+    total[0] = 1
+    for start, stop, rows, piece in found:
+        total[stop][rows] += total[start][rows] * chances[piece]
     return total
 
 
-def expected_pieces(word: str, k: int, model: LanguageModel) -> Iterator[tuple[str, float]]:
-    """Expected uses of each piece over all segmentations of ``word`` in language ``k``."""
-    for part in parts(word):
-        found = arcs(part, model)
-        forward, backward = [1.0] + [0.0] * len(part), [0.0] * len(part) + [1.0]
-        for start, stop, chances in found:
-            forward[stop] += forward[start] * chances[k]
-        for start, stop, chances in sorted(found, key=lambda arc: -arc[0]):
-            backward[start] += backward[stop] * chances[k]
-        for start, stop, chances in found:
-            yield part[start:stop], forward[start] * chances[k] * backward[stop] / forward[-1]
+def log_chances(words: list[str], model: LanguageModel) -> np.ndarray:
+    """Log probability of every word in every language, summed over its segmentations."""
+    result = np.zeros((len(words), len(model.languages)))
+    for owner, codes in equally_long_parts(words):
+        total = forward(arcs(codes, model), codes.shape, model.chances)
+        np.add.at(result, owner, np.log(total[-1]))
+    return result
+
+
+def expected_pieces(words: list[str], counts: np.ndarray, k: int, model: LanguageModel) -> np.ndarray:
+    """Expected uses of each piece over all segmentations of the counted words in language ``k``."""
+    chances, uses = model.chances[:, k:k + 1], np.zeros(len(model.chances))
+    for owner, codes in equally_long_parts(words):
+        found = arcs(codes, model)
+        before = forward(found, codes.shape, chances)[..., 0]
+        after = np.zeros_like(before)
+        after[-1] = counts[owner] / before[-1]
+        for start, stop, rows, piece in reversed(found):
+            after[start][rows] += after[stop][rows] * chances[piece, 0]
+        for start, stop, rows, piece in found:
+            np.add.at(uses, piece, before[start][rows] * chances[piece, 0] * after[stop][rows])
+    return uses
 
 
 def vocabulary(path: str) -> list[str]:
@@ -110,33 +152,33 @@ def fit_languages(labelled: DataFrame, vocabulary_path: str, text_column: str =
                        F.regexp_extract_all(F.lower(text_column), F.lit(r"\p{L}+"), F.lit(0))
                    ).alias("word")).groupBy("lang", "word").count(), "language-words")
     # The words fit into one small file but take long to segment, so all tasks share them.
-    spread = words.repartition(32)
+    spread = words.repartition(8, "lang", "word")
     languages = tuple(r[0] for r in words.select("lang").distinct().orderBy("lang").collect())
     pieces = vocabulary(vocabulary_path)
-    longest = max(map(len, pieces))
-    model = LanguageModel(languages, dict.fromkeys(pieces, (1 / len(pieces),) * len(languages)),
-                          longest)
+    keys = np.unique(np.array([piece_key(code_points(p)) for p in pieces], np.uint64))
+    chances = np.full((len(keys) + 1, len(languages)), 1 / len(keys))
+    chances[-1] = UNKNOWN
+    model = LanguageModel(languages, keys, chances, max(map(len, pieces)))
     for _ in range(rounds):
         def count(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            uses: dict = defaultdict(float)
             for batch in batches:
-                for lang, word, n in zip(*(c.to_pylist() for c in batch.columns)):
-                    for piece, expected in expected_pieces(word, languages.index(lang), model):
-                        uses[lang, piece] += n * expected
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in uses], pa.string()),
-                 pa.array([k[1] for k in uses], pa.string()),
-                 pa.array(uses.values(), pa.float64())], names=["lang", "piece", "uses"])
-
-        totals = (spread.mapInArrow(count, "lang string, piece string, uses double")
-                  .groupBy("lang", "piece").agg(F.sum("uses").alias("uses")).collect())
-        uses = {(r["lang"], r["piece"]): r["uses"] for r in totals}
-        smooth = 0.01
-        sums = {lang: smooth * len(pieces) + sum(v for (other, _), v in uses.items() if other == lang)
-                for lang in languages}
-        model = LanguageModel(languages, {p: tuple(
-            (uses.get((lang, p), 0.0) + smooth) / sums[lang] for lang in languages)
-            for p in pieces}, longest)
+                table = batch.to_pandas()
+                for lang, own in table.groupby("lang"):
+                    uses = expected_pieces(own["word"].tolist(), own["count"].to_numpy(),
+                                           languages.index(lang), model)
+                    piece = np.flatnonzero(uses)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([languages.index(lang)] * len(piece), pa.int64()),
+                         pa.array(piece), pa.array(uses[piece])], names=["lang", "piece", "uses"])
+
+        totals = (spread.mapInArrow(count, "lang long, piece long, uses double")
+                  .groupBy("lang", "piece").agg(F.sum("uses").alias("uses")).toPandas())
+        uses = np.zeros_like(chances)
+        uses[totals["piece"].to_numpy(int), totals["lang"].to_numpy(int)] = totals["uses"]
+        uses[:-1] += 0.01
+        chances = uses / uses.sum(axis=0)
+        chances[-1] = UNKNOWN
+        model = replace(model, chances=chances)
     return model
 
 
@@ -152,29 +194,30 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "d
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(text: str | None, cache: dict) -> tuple[str, float]:
-        model = shared.value
-        words = Counter(LETTERS.findall((text or "").lower()))
-        if not words or not model.languages:
-            return "und", 0.0
-        total = [0.0] * len(model.languages)
-        for word, n in words.items():
-            chances = cache.get(word)
-            if chances is None:
-                if len(cache) >= CACHED_WORDS:
-                    cache.clear()
-                chances = cache[word] = log_chances(word, model)
-            for k, chance in enumerate(chances):
-                total[k] += n * chance
-        best = max(total)
-        return model.languages[total.index(best)], 1 / sum(math.exp(t - best) for t in total)
+    def new_index() -> defaultdict:
+        index: defaultdict = defaultdict()
+        index.default_factory = index.__len__
+        return index
 
     @F.pandas_udf("lang_pred string, score double")
-    def languages(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        cache: dict = {}
-        for batch in texts:
-            yield pd.DataFrame([predict(text, cache) for text in batch],
-                               columns=["lang_pred", "score"])
+    def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = shared.value
+        names = np.array([*model.languages, "und"], object)
+        index, chances = new_index(), np.zeros((0, len(model.languages)))
+        for texts in batches:
+            words = [np.fromiter(map(index.__getitem__, LETTERS.findall((text or "").lower())), int)
+                     for text in texts]
+            fresh = list(index)[len(chances):]
+            chances = np.concatenate([chances, log_chances(fresh, model)])
+            best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+            for i, own in enumerate(words):
+                if len(own) and len(model.languages):
+                    total = chances[own].sum(axis=0)
+                    best[i] = total.argmax()
+                    score[i] = 1 / np.exp(total - total.max()).sum()
+            yield pd.DataFrame({"lang_pred": names[best], "score": score})
+            if len(index) >= CACHED_WORDS:
+                index, chances = new_index(), chances[:0]
 
     # Else a filter on the language would be moved down and run the model once more.
     once = languages.asNondeterministic()
