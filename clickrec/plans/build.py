@@ -49,11 +49,17 @@ def build_feature_tables(spark: SparkSession, events: DataFrame, props: DataFram
     return spark.createDataFrame(counts, "table_name string, rows long")
 
 
-def build_features(spark: SparkSession, root: str) -> DataFrame:
-    out = new_work_dir(spark, "build_features")
+def build_features(spark: SparkSession, root: str, out: str | None = None,
+                   database: str = "clickrec_warehouse") -> DataFrame:
+    """Build the feature tables below ``out`` and in ``database``, replacing earlier ones.
+
+    Without ``out`` the run gets a folder and a database of its own.
+    """
+    if out is None:
+        out = new_work_dir(spark, "build_features")
+        database = f"clickrec_{out.rsplit('/', 1)[-1][:12]}"
     return build_feature_tables(spark, read_click_events(spark, root),
-                                read_item_properties(spark, root), out,
-                                database=f"clickrec_{out.rsplit('/', 1)[-1][:12]}")
+                                read_item_properties(spark, root), out, database=database)
 
 
 def conform_to_warehouse(spark: SparkSession, root: str) -> DataFrame:

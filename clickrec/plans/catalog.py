@@ -16,9 +16,12 @@ def item_attributes(spark: SparkSession, root: str) -> DataFrame:
     return ops.item_attributes(read_item_properties(spark, root))
 
 
-def prepare_item_attributes(spark: SparkSession, root: str) -> DataFrame:
-    """Build the attributes table, store it (replacing any earlier one), read it back."""
-    path = f"{new_work_dir(spark, 'prepare_item_attributes')}/item_attributes"
+def prepare_item_attributes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build the attributes table, store it at ``out`` or in a new folder, and read it back.
+
+    An earlier table at ``out`` is replaced.
+    """
+    path = out or f"{new_work_dir(spark, 'prepare_item_attributes')}/item_attributes"
     item_attributes(spark, root).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -14,9 +14,12 @@ def cleaned_events(spark: SparkSession, root: str) -> DataFrame:
     return ops.prepare_events(read_click_events(spark, root))
 
 
-def prepare_events(spark: SparkSession, root: str) -> DataFrame:
-    """Clean the raw log, store it (replacing any earlier table) and read it back."""
-    path = f"{new_work_dir(spark, 'prepare_events')}/events_cleaned"
+def prepare_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean the raw log, store it at ``out`` or in a new folder, and read it back.
+
+    An earlier table at ``out`` is replaced.
+    """
+    path = out or f"{new_work_dir(spark, 'prepare_events')}/events_cleaned"
     ops.write_cleaned_events(cleaned_events(spark, root), path)
     return spark.read.parquet(path)
 

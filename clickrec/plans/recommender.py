@@ -47,32 +47,38 @@ def train_recommender(spark: SparkSession, root: str, n_factors: int = 50,
     return spark.read.parquet(f"{path}/singular_values")
 
 
-def _fit_all(spark: SparkSession, root: str, n_factors: int) -> tuple[SvdModel, DataFrame]:
+def _model_and_ratings(spark: SparkSession, root: str, n_factors: int,
+                       model_path: str | None) -> tuple[SvdModel, DataFrame]:
+    """The model saved at ``model_path``, or one fitted now, with the ratings."""
     r = ratings(spark, root).cache()
-    path = f"{new_work_dir(spark, 'model')}/model"
-    save_model(fit_svd(r, n_factors), path)
-    return load_model(spark, path), r
+    if model_path is None:
+        model_path = f"{new_work_dir(spark, 'model')}/model"
+        save_model(fit_svd(r, n_factors), model_path)
+    return load_model(spark, model_path), r
 
 
-def batch_recommendations(spark: SparkSession, root: str, k: int = 10,
-                          n_factors: int = 50) -> DataFrame:
-    """Top k unrated items for every visitor in the model, stored keyed by visitor."""
-    model, r = _fit_all(spark, root, n_factors)
+def batch_recommendations(spark: SparkSession, root: str, k: int = 10, n_factors: int = 50,
+                          model_path: str | None = None, out: str | None = None) -> DataFrame:
+    """Top k unrated items for every visitor in the model, stored keyed by visitor.
+
+    The table goes to ``out``, replacing an earlier one, or to a new folder.
+    """
+    model, r = _model_and_ratings(spark, root, n_factors, model_path)
     recs = ranking.top_k_unseen(model.scaled_user_factors(), model.item_factors, r, k)
-    path = f"{new_work_dir(spark, 'batch_recommendations')}/recommendations"
+    path = out or f"{new_work_dir(spark, 'batch_recommendations')}/recommendations"
     recs.repartition("visitorid").sortWithinPartitions("visitorid", "rank") \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def recommend_for_requests(spark: SparkSession, root: str, default_k: int = 10,
-                           n_factors: int = 50) -> DataFrame:
+                           n_factors: int = 50, model_path: str | None = None) -> DataFrame:
     """Answer each logged request with its k (10 when NULL) best unrated items.
 
     Candidates are computed once per visitor for the largest k any of their
     requests asks for, then cut per request.
     """
-    model, r = _fit_all(spark, root, n_factors)
+    model, r = _model_and_ratings(spark, root, n_factors, model_path)
     req = (read_rec_requests(spark, root).dropDuplicates(["request_id"])
            .select("request_id", "visitorid",
                    F.coalesce(F.col("k"), F.lit(default_k)).alias("k")))
@@ -111,10 +117,13 @@ def evaluate_ratings(r: DataFrame, n_factors: int = 50, k: int = 10, seed: int =
     return summary, model
 
 
-def evaluate_recommender(spark: SparkSession, root: str, n_factors: int = 50,
-                         k: int = 10) -> DataFrame:
-    """Hold-out evaluation; saves the model and appends a run record."""
-    work = new_work_dir(spark, "evaluate_recommender")
+def evaluate_recommender(spark: SparkSession, root: str, n_factors: int = 50, k: int = 10,
+                         out: str | None = None) -> DataFrame:
+    """Hold-out evaluation; saves the model and appends a run record.
+
+    Runs that name the same folder ``out`` share one log and replace the model.
+    """
+    work = out or new_work_dir(spark, "evaluate_recommender")
     summary, model = evaluate_ratings(ratings(spark, root).cache(), n_factors, k)
     save_model(model, f"{work}/model")
     row = summary.first().asDict()
@@ -136,9 +145,9 @@ def write_run_metrics(spark: SparkSession, metrics: dict, params: dict, path: st
 
 
 def recommendation_coverage(spark: SparkSession, root: str, k: int = 10,
-                            n_factors: int = 50) -> DataFrame:
+                            n_factors: int = 50, model_path: str | None = None) -> DataFrame:
     """How much of the catalog, and of its long tail, the batch recommendations show."""
-    model, r = _fit_all(spark, root, n_factors)
+    model, r = _model_and_ratings(spark, root, n_factors, model_path)
     recs = ranking.top_k_unseen(model.scaled_user_factors(), model.item_factors, r, k)
     tail = explore.item_long_tail(cleaned_events(spark, root))
     return ranking.recommendation_coverage(recs, model.item_factors, tail)

@@ -23,6 +23,9 @@ def write_snapshot(df: DataFrame, path: str, snapshot: str | None = None) -> int
     """
     if snapshot is not None:
         df = df.withColumn("snapshot", F.lit(snapshot))
+    else:
+        # Else every task would write a small file to every snapshot.
+        df = df.hint("rebalance", "snapshot")
     obs = Observation(f"landed_{abs(hash(path)) % 10**9}")
     (df.observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

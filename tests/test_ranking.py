@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickrec.operators import ranking
 from clickrec.operators.svd import fit_svd, load_model, save_model
 from clickrec.plans import recommender
+from clickrec.session import new_work_dir
 from tests.oracle import assert_same
 
 
@@ -53,7 +54,7 @@ def test_top_k_unseen_matches_brute_force(spark):
     seen = spark.createDataFrame(seen_pairs, "visitorid long, itemid long")
     got = {(r.visitorid, r.rank): (r.itemid, r.score) for r in
            ranking.top_k_unseen(users, items, seen, 5, integer=True,
-                                max_broadcast_bytes=200).collect()}
+                                block_rows=7).collect()}
     seen_set = set(seen_pairs)
     want = {}
     for u in range(n_users):
@@ -125,3 +126,14 @@ def test_recommendation_coverage_matches_pandas(spark):
     assert row.coverage == round(3 / 10, 4)
     assert (row.tail_items, row.recommended_tail_items) == (len(tail_items), len(shown & tail_items))
     assert row.tail_coverage == round(len(shown & tail_items) / len(tail_items), 4)
+
+
+def test_evaluations_share_a_log_and_jobs_load_the_saved_model(spark, sf0001):
+    out = new_work_dir(spark, "evaluations")
+    for _ in range(2):
+        recommender.evaluate_recommender(spark, sf0001, n_factors=5, out=out)
+    assert spark.read.text(f"{out}/runs").count() == 2
+    recs = recommender.batch_recommendations(spark, sf0001, k=3, model_path=f"{out}/model",
+                                             out=f"{out}/recommendations")
+    users = spark.read.parquet(f"{out}/model/user_factors").count()
+    assert recs.select("visitorid").distinct().count() == users
