@@ -9,15 +9,19 @@ place by their rank among the pieces of equal length.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,9 @@ from clickrec.llm.common import running_total, stored
 
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# tiktoken fails on much longer white space.
+LONG_SPACE = 10_000
+LONG_SPACES = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 
 
 def byte_encoder(ranks_path: str) -> tiktoken.Encoding:
@@ -34,6 +41,31 @@ def byte_encoder(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def text_encoder(ranks_path: str) -> Callable[[str], list[int]]:
+    """Encode texts as the vocabulary's definition, the JSON file beside the rank file, says.
+
+    tiktoken gives the same ids faster, but it does not know the definition's added
+    tokens and fails on very long white space. The tokenizers library reads texts
+    that hold either.
+    """
+    definition = os.path.splitext(ranks_path)[0] + ".json"
+    with open(definition, encoding="utf-8") as file:
+        added = [token["content"] for token in json.load(file)["added_tokens"]]
+    fast = byte_encoder(ranks_path)
+
+    @cache
+    def exact() -> tokenizers.Tokenizer:
+        return tokenizers.Tokenizer.from_file(definition)
+
+    def encode(text: str) -> list[int]:
+        if (any(token in text for token in added)
+                or len(text) >= LONG_SPACE and LONG_SPACES.search(text)):
+            return exact().encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int = 2,
                  id_column: str = "doc_id", text_column: str = "text",
                  keep_ids: bool = False) -> DataFrame:
@@ -48,7 +80,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id:
     schema = pa.schema(fields + [("ids", pa.list_(pa.int32()))] * keep_ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_encoder(ranks_path).encode_ordinary
+        encode = text_encoder(ranks_path)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -144,8 +176,9 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, capacity: int
     ``sequence_id``, ``offset`` (place in the sequence, without gaps) and, with
     ``keep_ids``, ``ids``. Null and empty texts give one piece holding the end
     token; repeated rows are packed each; null ids are kept; an empty table gives
-    an empty result. ``ranks_path`` is the vocabulary's rank file and defaults to
-    ``byte_bpe_50k.tiktoken`` in the folder named by TOKENIZER_DIR.
+    an empty result. ``ranks_path`` is the vocabulary's rank file, with its JSON
+    definition beside it, and defaults to ``byte_bpe_50k.tiktoken`` in the folder
+    named by TOKENIZER_DIR.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = stored(token_pieces(docs, ranks_path, capacity, end_id, id_column, text_column,
