@@ -17,12 +17,19 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IP_ADDRESS = rf"(?<![\p{{L}}\p{{N}}.]){OCTET}(?:\.{OCTET}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)"
 ISO_DATE = rf"{ALONE_BEFORE}\d{{4}}-\d\d-\d\d{ALONE_AFTER}"
-DAY_FIRST_DATE = rf"{ALONE_BEFORE}\d\d([./])\d\d\1\d{{4}}{ALONE_AFTER}"
+DAY_FIRST_DATE = rf"{ALONE_BEFORE}\d\d(?:/\d\d/|\.\d\d\.)\d{{4}}{ALONE_AFTER}"
 SOCIAL_SECURITY = rf"{ALONE_BEFORE}(?!000|666|9)\d{{3}}-(?!00)\d\d-(?!0000)\d{{4}}{ALONE_AFTER}"
-CARD = rf"{ALONE_BEFORE}\d(?:[ -]?\d){{12,18}}{ALONE_AFTER}"
-PHONE = (rf"(?:\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2,3}}"
-         rf"|{ALONE_BEFORE}(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[.-]\d{{4}}){ALONE_AFTER}")
-NUMBERS = "|".join((IP_ADDRESS, ISO_DATE, DAY_FIRST_DATE, SOCIAL_SECURITY, CARD, PHONE))
+LOCAL_PHONE = rf"{ALONE_BEFORE}(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[.-]\d{{4}}{ALONE_AFTER}"
+FIXED_FORMS = "|".join((IP_ADDRESS, ISO_DATE, DAY_FIRST_DATE, SOCIAL_SECURITY, LOCAL_PHONE))
+# Cards and phones may hold spaces, but do not go on into a value of another form.
+SAME_VALUE = rf"(?! (?:{FIXED_FORMS}))"
+# The usual groupings come first, so that a card ends where its last group does.
+CARD = (rf"{ALONE_BEFORE}(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}(?:{SAME_VALUE}[ -]\d{{3}})?"
+        rf"|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}|\d(?:{SAME_VALUE}[ -]?\d){{12,18}}){ALONE_AFTER}")
+PHONE_GROUP = rf"{SAME_VALUE}[ .-]?\d{{2,4}}"
+PHONE = (rf"\+(?:1[ .-]?\(?\d{{3}}\)?[ .-]?\d{{3}}[ .-]?\d{{4}}|\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?"
+         rf"(?:{PHONE_GROUP}){{2}}(?:(?! {CARD}){PHONE_GROUP})?){ALONE_AFTER}")
+NUMBERS = "|".join((FIXED_FORMS, CARD, PHONE))
 PERSONAL = rf"{EMAIL}|(?=[\d+(])(?:{NUMBERS})"
 # Every recognised value holds one of these; most texts need no further look.
 TELLTALE = "[0-9@]"
@@ -106,12 +113,20 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _card(text: Column, key: str) -> Column:
-    """Card numbers keep their length and a valid check digit; other numbers stay."""
-    digits = _plain(text)
+    """Card numbers keep their length and a valid check digit; other numbers stay.
+
+    Three digits after four groups of four belong to the card only if it is not
+    valid without them.
+    """
+    four_groups = F.regexp_extract(text, r"^\d{4}(?:[ -]\d{4}){3}(?=[ -]\d{3}$)", 0)
+    card = F.coalesce(F.when(four_groups != "", F.when(
+        _luhn_sum(_plain(four_groups)) % 10 == 0, four_groups)), text)
+    digits = _plain(card)
     body = permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     check = (10 - _luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return F.when(_luhn_sum(digits) % 10 == 0,
-                  _in_places_of(text, F.concat(body, check.cast("string")))).otherwise(text)
+    new = F.concat(_in_places_of(card, F.concat(body, check.cast("string"))),
+                   F.substring(text, F.length(card) + 1, F.length(text)))
+    return F.when(_luhn_sum(digits) % 10 == 0, new).otherwise(text)
 
 
 def _ip_address(text: Column, key: str) -> Column:
