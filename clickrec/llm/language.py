@@ -135,21 +135,27 @@ def vocabulary(path: str) -> list[str]:
 
 def fit_languages(labelled: DataFrame, vocabulary_path: str, text_column: str = "text",
                   language_column: str = "lang", id_column: str = "doc_id",
-                  sample_rows: int = 1000, rounds: int = 2) -> LanguageModel:
+                  language_rows: int = 1250, rounds: int = 2) -> LanguageModel:
     """Estimate the piece probabilities from labelled texts by expectation maximisation.
 
-    Uses about ``sample_rows`` rows, chosen by a hash of id and text, so that a
-    large group of copies is sampled like other rows; further rows hardly move
-    the probabilities of so few parameters. The words are counted
+    Uses about ``language_rows`` rows of each language, and all rows of a language
+    that has fewer, so that rare languages are learned too; further rows hardly
+    move the probabilities of so few parameters. A hash of id and text chooses, so
+    that a large group of copies is sampled like other rows. The words are counted
     per language first, so a round visits each distinct word once. What reaches
     the driver is a number per language and piece.
     """
     known = labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-    share = min(1.0, sample_rows / max(known.count(), 1))
-    turn = F.pmod(F.xxhash64(id_column, text_column), F.lit(1 << 30))
-    words = stored(known.where(turn < int(share * (1 << 30)))
-                   .select(F.col(language_column).cast("string").alias("lang"), F.explode(
-                       F.regexp_extract_all(F.lower(text_column), F.lit(r"\p{L}+"), F.lit(0))
+    turns = known.select(F.col(language_column).cast("string").alias("lang"),
+                         F.col(text_column).alias("text"),
+                         F.pmod(F.xxhash64(id_column, text_column), F.lit(1 << 30)).alias("turn"))
+    # Rows that are equal in id and text share their turn and count as one.
+    shares = turns.groupBy("lang").agg(
+        (F.lit(language_rows) / F.approx_count_distinct("turn")).alias("share"))
+    words = stored(turns.join(F.broadcast(shares), "lang")
+                   .where(F.col("turn") < F.col("share") * (1 << 30))
+                   .select("lang", F.explode(
+                       F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
                    ).alias("word")).groupBy("lang", "word").count(), "language-words")
     # The words fit into one small file but take long to segment, so all tasks share them.
     spread = words.repartition(8, "lang", "word")
