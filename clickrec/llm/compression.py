@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # keep; between two lengths the limits are interpolated over the logarithm.
 WHOLE_BANDS = ((256, 0.525, 0.85), (512, 0.500, 0.75), (1024, 0.460, 0.68), (2048, 0.440, 0.62),
                (4096, 0.420, 0.58), (8192, 0.405, 0.56), (16384, 0.395, 0.55),
-               (65536, 0.380, 0.55))
+               (65536, 0.350, 0.55), (1048576, 0.335, 0.55))
 CHUNK_BYTES, CHUNK_BAND = 4096, (0.415, 0.60)
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
@@ -39,14 +39,19 @@ def repeated_window_words(words: list, size: int = 3) -> int:
 
 
 def within_bands(data: bytes, compressor: zstandard.ZstdCompressor) -> bool:
-    """Whether the whole text and each of its full chunks compress as running text does."""
+    """Whether the whole text and each of its chunks compress as running text does.
+
+    The last chunk covers the text's last bytes and may overlap the one before.
+    """
     lengths, low, high = zip(*WHOLE_BANDS)
     at, scale = np.log(max(len(data), 1)), np.log(lengths)
     ratio = len(compressor.compress(data)) / max(len(data), 1)
     if not np.interp(at, scale, low) <= ratio <= np.interp(at, scale, high):
         return False
+    last = len(data) - CHUNK_BYTES
+    starts = [*range(0, last, CHUNK_BYTES), last] if last >= 0 else []
     return all(CHUNK_BAND[0] <= len(compressor.compress(data[k:k + CHUNK_BYTES])) / CHUNK_BYTES
-               <= CHUNK_BAND[1] for k in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES))
+               <= CHUNK_BAND[1] for k in starts)
 
 
 def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
@@ -71,7 +76,7 @@ def judge_compression(docs: DataFrame, id_column: str = "doc_id",
     ``n_repeat_words`` (words in three-word windows found twice or more),
     ``base_failed`` (under 50 words, or over half of them repeated) and ``kept``,
     false if ``base_failed`` and otherwise whether the compression ratios of the
-    whole text and of each full 4 KiB chunk lie within their limits. Null and
+    whole text and of each 4 KiB chunk, up to its end, lie within their limits. Null and
     empty texts have no words and are not kept. Rows are judged one by one, so
     repeated rows, null ids and empty tables need no care.
     """
