@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from clickrec.llm.common import documents
 from clickrec.llm.compression import judge_compression
+from clickrec.llm.conversations import conversation_trie
+from clickrec.llm.decontamination import benchmark_matches
 from clickrec.llm.language import fit_languages, fold, identify_language, vocabulary_path
 from clickrec.llm.mixing import mix_sources
+from clickrec.llm.negatives import mine_hard_negatives
 from clickrec.llm.packing import pack_documents
 from clickrec.llm.pseudonyms import pseudonymise
 from clickrec.llm.scoring import score_texts
@@ -78,3 +81,28 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     return score_texts(documents(spark, root), fold("doc_id") != 1).select(
         "doc_id", F.coalesce(fold("doc_id") == 1, F.lit(False)).alias("held_out"), "n_tokens",
         "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold ten-word passages of benchmark items, and how much of them."""
+    found = benchmark_matches(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "near_items")
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The prefixes that conversations share, and what sharing them saves."""
+    return conversation_trie(spark.read.parquet(f"{root}/conversations.parquet"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of another label that lie nearly as close to an anchor as its positives.
+
+    Every hundredth vector is an anchor. Labels of every seventh are moved on by one,
+    as wrong labels that mining has to live with.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(spark.read.parquet(f"{root}/embeddings.parquet"),
+                               F.col("id") % 100 == 0, label)
