@@ -179,16 +179,18 @@ class AttentionModel:
                 "query": flat_x.T @ to_q.reshape(-1, WIDTH), "key": flat_x.T @ to_k.reshape(-1, WIDTH),
                 "value": flat_x.T @ to_v.reshape(-1, WIDTH), "near": to_scores.sum(axis=0)}
 
-    def train(self, batches: Iterator[tuple[np.ndarray, np.ndarray]], rate: float) -> None:
-        """One pass of Adam over batches of (targets, begins)."""
+    def train(self, batches: Iterator[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
+        """One pass of Adam over batches of (targets, begins); returns the number of steps."""
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        step = 0
         for step, (targets, begins) in enumerate(batches, 1):
             for k, g in self.gradients(targets, begins).items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.02 * (g * g - square[k])
                 self.weights[k] -= (rate * mean[k] / (1 - 0.9 ** step)
                                     / (np.sqrt(square[k] / (1 - 0.98 ** step)) + 1e-8))
+        return step
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.weights[k].ravel() for k in sorted(self.weights)])
