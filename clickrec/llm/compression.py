@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# UTF-8 bytes of a text, and the lowest and highest share its compressed form may
+# Bytes of a text, one for each character as far as possible, and the lowest and highest share its compressed form may
 # keep; between two lengths the limits are interpolated over the logarithm.
 WHOLE_BANDS = ((256, 0.525, 0.85), (512, 0.500, 0.75), (1024, 0.460, 0.68), (2048, 0.440, 0.62),
                (4096, 0.420, 0.58), (8192, 0.405, 0.56), (16384, 0.395, 0.55),
@@ -38,6 +38,22 @@ def repeated_window_words(words: list, size: int = 3) -> int:
     return int(covered.sum())
 
 
+def one_byte_a_letter(text: str, data: bytes) -> bytes:
+    """Recode a text beyond ASCII so that its script does not change how it compresses.
+
+    ``data`` is its UTF-8 form, which takes two bytes or more for most letters of the
+    world. A text of over 256 different characters keeps that form.
+    """
+    if len(data) == len(text):
+        return data
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    seen = np.zeros(0x110000, bool)
+    seen[codes] = True
+    if seen.sum() > 256:
+        return data
+    return (np.cumsum(seen) - 1).astype(np.uint8)[codes].tobytes()
+
+
 def within_bands(data: bytes, compressor: zstandard.ZstdCompressor) -> bool:
     """Whether the whole text and each of its chunks compress as running text does.
 
@@ -64,7 +80,7 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeated, failed,
-            not failed and within_bands(data, compressor))
+            not failed and within_bands(one_byte_a_letter(text, data), compressor))
 
 
 def judge_compression(docs: DataFrame, id_column: str = "doc_id",

@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 
 from clickrec.llm.common import stored
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Python's word characters less digits and "_" still hold numerals such as ² and Ⅷ.
+NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 WORD_START = "▁"
-# Longer words are scored in parts, so that no product underflows.
+# Longer words are scored in parts. A factor for each letter keeps the product of up to
+# so many small probabilities within the range of a double.
 LONGEST_PART = 48
+PER_LETTER = 1e5
 UNKNOWN = 1e-7
 CACHED_WORDS = 500_000
 # Parts of words that one numpy step works on.
@@ -94,11 +98,14 @@ def arcs(codes: np.ndarray, model: LanguageModel) -> list[tuple]:
 
 
 def forward(found: list[tuple], shape: tuple[int, int], chances: np.ndarray) -> np.ndarray:
-    """Probability of each part's first letters, summed over segmentations: (letters, row, language)."""
+    """Probability of each part's first letters, summed over segmentations: (letters, row, language).
+
+    A probability of n letters is multiplied by ``PER_LETTER`` to the n.
+    """
     total = np.zeros((shape[1] + 1, shape[0], chances.shape[1]))
     total[0] = 1
     for start, stop, rows, piece in found:
-        total[stop][rows] += total[start][rows] * chances[piece]
+        total[stop][rows] += total[start][rows] * (chances[piece] * PER_LETTER ** (stop - start))
     return total
 
 
@@ -107,7 +114,7 @@ def log_chances(words: list[str], model: LanguageModel) -> np.ndarray:
     result = np.zeros((len(words), len(model.languages)))
     for owner, codes in equally_long_parts(words):
         total = forward(arcs(codes, model), codes.shape, model.chances)
-        np.add.at(result, owner, np.log(total[-1]))
+        np.add.at(result, owner, np.log(total[-1]) - codes.shape[1] * np.log(PER_LETTER))
     return result
 
 
@@ -120,9 +127,10 @@ def expected_pieces(words: list[str], counts: np.ndarray, k: int, model: Languag
         after = np.zeros_like(before)
         after[-1] = counts[owner] / before[-1]
         for start, stop, rows, piece in reversed(found):
-            after[start][rows] += after[stop][rows] * chances[piece, 0]
+            after[start][rows] += after[stop][rows] * chances[piece, 0] * PER_LETTER ** (stop - start)
         for start, stop, rows, piece in found:
-            np.add.at(uses, piece, before[start][rows] * chances[piece, 0] * after[stop][rows])
+            scaled = chances[piece, 0] * PER_LETTER ** (stop - start)
+            np.add.at(uses, piece, before[start][rows] * scaled * after[stop][rows])
     return uses
 
 

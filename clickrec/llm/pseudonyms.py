@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 ALONE_BEFORE, ALONE_AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# Lengths are those that mail addresses have at most; without them, one long run of
+# letters or of domain parts would take the regex engine too long or too deep.
+EMAIL = (r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@"
+         r"(?:[A-Za-z0-9-]{1,63}+\.){1,126}[A-Za-z]{2,63}")
 IP_ADDRESS = rf"(?<![\p{{L}}\p{{N}}.]){OCTET}(?:\.{OCTET}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)"
 ISO_DATE = rf"{ALONE_BEFORE}\d{{4}}-\d\d-\d\d{ALONE_AFTER}"
 DAY_FIRST_DATE = rf"{ALONE_BEFORE}\d\d(?:/\d\d/|\.\d\d\.)\d{{4}}{ALONE_AFTER}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from clickrec.llm.simhash import simhash_groups
 from clickrec.llm.templates import extract_main_text
 from clickrec.llm.vectors import similar_vectors
 
-# Replace by a secret of your own before publishing pseudonymised texts.
-PSEUDONYM_KEY = "clickrec"
+# Whoever knows the key can undo the pseudonyms. The default is public, for trials only.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "clickrec")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -36,11 +36,19 @@ CONTENT = frozenset("article main".split())
 HIDDEN_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert "
                          "menu menubar toolbar".split())
 # Words in a class or id that mark page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert"
-    r"|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|masthead|topbar|site-?header"
-    r"|page-?header|footer|comments?|disqus|respond|newsletter|subscribe|signup|login|search"
-    r"|share|sharing|social|related|recommended|pagination|pager|widget|skip-?link)(?:$|[\s_-])", re.I)
+MARKS = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal"
+         r"|nav|navbar|navigation|menu|breadcrumbs?|sidebar|masthead|topbar|site-?header|page-?header"
+         r"|footer|comments?|disqus|respond|newsletter|subscribe|signup|login|search|share|sharing|social"
+         r"|related|recommended|pagination|pager|widget|skip-?link)")
+FURNITURE = re.compile(rf"(?:^|[\s_-]){MARKS}(?:$|[\s_-])", re.I)
+# Inside the article an element may be named for its subject. There a class must consist
+# of such words and of words for the shape of a part; headings and sections always stay.
+SHAPES = r"(?:bar|box|block|buttons?|container|form|icons?|links?|list|posts?|slot|unit|wrapper)"
+OWN_CLASS = re.compile(rf"(?:^|\s){MARKS}(?:[_-](?:{MARKS}|{SHAPES}))*(?:$|\s)", re.I)
+PARTS_OF_TEXT = frozenset("h1 h2 h3 h4 h5 h6 section p figure blockquote".split())
+
+# Browsers nest elements no deeper than this; further ones become siblings.
+DEEPEST = 512
 
 # What text inside the article stands in: no candidate for a template.
 ARTICLE: list[int] = []
@@ -56,6 +64,7 @@ class Element:
     holds_content: bool = False
     parts: list = field(default_factory=list)
     digest: int = 0
+    depth: int = 0
 
 
 class PageTree(HTMLParser):
@@ -93,14 +102,20 @@ class PageTree(HTMLParser):
         if tag in VOID:
             self.open.parts.append("" if tag in INLINE else " ")
             return
+        if self.open.depth >= DEEPEST:
+            self._leave()
         named = dict(attrs)
-        marks = f"{named.get('class') or ''} {named.get('id') or ''}" if named else ""
         in_content = self._inside_content()
+        marks = named.get("class") or ""
+        if not in_content:
+            marked = FURNITURE.search(f"{marks} {named.get('id') or ''}")
+        else:
+            marked = tag not in PARTS_OF_TEXT and OWN_CLASS.search(marks)
         furniture = (tag in HIDDEN or tag == "header" and not in_content or "hidden" in named
                      or (named.get("role") or "") in HIDDEN_ROLES
-                     or marks and tag not in CONTENT and tag not in ("html", "body")
-                     and FURNITURE.search(marks))
+                     or marked and tag not in CONTENT and tag not in ("html", "body"))
         element = Element(tag, self.open, bool(furniture), tag in CONTENT or tag == "h1" and in_content)
+        element.depth = self.open.depth + 1
         self.open.parts.append(element)
         self.open = element
 

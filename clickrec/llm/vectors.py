@@ -95,13 +95,14 @@ def _compare(threshold: float):
         table = table.combine_chunks()
         node = table["node"].to_numpy()
         copies, block = table["copies"].to_numpy(), table["block"].to_numpy()
+        size = table["size"].to_numpy()
         a, b = table["a"][0].as_py(), table["b"][0].as_py()
         x = _matrix(table["unit"].chunk(0) if table["unit"].num_chunks else table["unit"])
         left, right = np.flatnonzero(block == a), np.flatnonzero(block == b)
         counts, links = np.zeros(len(node), np.int64), []
         for at in range(0, len(left), 1024):
             rows = left[at:at + 1024]
-            i, j = np.nonzero(x[rows] @ x[right].T >= threshold)
+            i, j = np.nonzero((x[rows] @ x[right].T >= threshold) & (size[rows, None] == size[right]))
             i, j = rows[i], right[j]
             keep = i < j if a == b else slice(None)
             i, j = i[keep], j[keep]
@@ -141,20 +142,24 @@ def similar_vectors(table: DataFrame, threshold: float = 0.9, id_column: str = "
     alone = rows.where("norm is null").select(
         F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
         F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    sizes = [r[0] for r in rows.where("norm is not null").select(F.size("vector")).distinct()
-             .limit(1000).collect()]
+    # Padding with zeros changes no cosine, so lengths up to the same power of two go together.
+    width = F.pow(F.lit(2), F.ceil(F.log2(F.size("vector")))).cast("int")
+    sized = rows.where("norm is not null").withColumn("width", width)
+    widths = sorted(r[0] for r in sized.select("width").distinct().collect())
     return reduce(DataFrame.unionAll, [
-        _link_same_length(rows.where((F.col("norm").isNotNull()) & (F.size("vector") == size)),
-                          threshold, id_column, block_rows, min(n_axes, size))
-        for size in sorted(sizes)], alone)
+        _link_padded(sized.where(F.col("width") == w).drop("width"), w, threshold, id_column,
+                     block_rows, min(n_axes, w)) for w in widths], alone)
 
 
-def _link_same_length(rows: DataFrame, threshold: float, id_column: str, block_rows: int,
-                      n_axes: int) -> DataFrame:
+def _link_padded(rows: DataFrame, width: int, threshold: float, id_column: str, block_rows: int,
+                 n_axes: int) -> DataFrame:
+    """Link vectors of up to ``width`` components, each with those of its own length."""
     distinct = rows.groupBy("vector").agg(F.count("*").alias("copies"), F.min("id").alias("first"),
                                           F.first("norm").alias("norm"))
-    units = stored(distinct.select("vector", "copies", "first", F.transform(
-        "vector", lambda v: v / F.col("norm")).alias("unit")), "unit-vectors")
+    unit = F.transform("vector", lambda v: v / F.col("norm"))
+    padding = F.array_repeat(F.lit(0.0), width - F.size("vector"))
+    units = stored(distinct.select("vector", "copies", "first", F.concat(unit, padding).alias("unit")),
+                   "unit-vectors")
     eps = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
     axes = principal_axes(units, n_axes)
 
@@ -179,7 +184,8 @@ def _link_same_length(rows: DataFrame, threshold: float, id_column: str, block_r
     last = boxes.agg(F.max("place")).first()[0]
     pairs = _block_pairs(stored(boxes, "vector-blocks"), last + 1, n_axes, eps)
     sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-    found = stored(sides.join(ordered.select("block", "node", "copies", "unit"), "block")
+    found = stored(sides.join(ordered.select(
+        "block", "node", "copies", "unit", F.size("vector").alias("size")), "block")
                    .groupBy("a", "b").applyInArrow(_compare(threshold),
                                                    "node long, next long, n_links long"),
                    "vector-links")
