@@ -81,6 +81,12 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                     (F.col("size") * F.col("copies")).alias("taken"), "row"))
 
 
+def repeated_as_taken(mixed: DataFrame) -> DataFrame:
+    """The mixture's rows in no order, each as often as it is taken, with the input's columns."""
+    return mixed.where("copies > 0").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))
+                                            ).select("row.*")
+
+
 def in_training_order(mixed: DataFrame) -> DataFrame:
     """The mixture itself: the taken rows with their repeats, range-sorted by finish time.
 
