@@ -7,11 +7,12 @@ from clickrec.functions.time import (
 )
 from clickrec.functions.numeric import rate, round_half_even, parse_integral
 from clickrec.functions.hashing import md5_prefix_uint32
-from clickrec.functions.ordering import global_row_number
+from clickrec.functions.ordering import global_row_number, running_totals
 
 __all__ = [
     "EPOCH_MS_MAX", "EPOCH_MS_MIN", "WEEKDAY_NAMES", "epoch_ms_date", "epoch_ms_hour",
     "epoch_ms_to_timestamp", "valid_epoch_ms", "weekday_name", "whole_days_between",
     "snapshot_epoch_ms", "snapshot_date", "timestamp_to_epoch_ms",
     "rate", "round_half_even", "parse_integral", "md5_prefix_uint32", "global_row_number",
+    "running_totals",
 ]

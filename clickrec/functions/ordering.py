@@ -1,4 +1,4 @@
-"""Distributed global row numbering without a single-partition window."""
+"""Distributed row numbers and running totals without a single-partition window."""
 
 from __future__ import annotations
 
@@ -35,3 +35,23 @@ def global_row_number(df: DataFrame, order: list[Column], name: str, base: int =
     return out.withColumn(
         name, (F.col("__rank_offset") + F.col("__rank_local") - 1 + F.lit(base)).cast("long")
     ).drop(pid, "__rank_local", "__rank_offset")
+
+
+def running_totals(rows: DataFrame, group: list[str], place: str, values: list[str],
+                   slice_bits: int = 16) -> DataFrame:
+    """Replace ``values`` by their running totals per group, in the order of ``place``.
+
+    Places are whole numbers that no two rows of a group share, as
+    ``global_row_number`` gives. Slices of them have bounded size, and their sums
+    give each slice its starting point, so no task holds a whole group.
+    """
+    sliced = rows.withColumn("__slice", F.shiftright(place, slice_bits))
+    earlier = Window.partitionBy(*group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (sliced.groupBy(*group, "__slice").agg(*[F.sum(v).alias(v) for v in values])
+              .select(*group, "__slice", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"__{v}")
+                                           for v in values]))
+    within = (Window.partitionBy(*group, "__slice").orderBy(place)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (sliced.join(starts, [*group, "__slice"])
+            .withColumns({v: F.col(f"__{v}") + F.sum(v).over(within) for v in values})
+            .drop("__slice", *[f"__{v}" for v in values]))

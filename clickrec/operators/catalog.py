@@ -9,6 +9,8 @@ per-key sort of the log is needed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,21 @@ def union_parts(*parts: DataFrame) -> DataFrame:
     return out
 
 
+def merged_change_log(*parts: DataFrame, source_col: str = "source_file") -> DataFrame:
+    """One row per distinct change over all landed files, contradictions marked.
+
+    Columns are matched by name, and NULL equals NULL. ``copies`` counts a change's
+    input rows, ``files`` the files they stood in. ``conflicting`` says whether the
+    log holds another value for the same item, property and time.
+    """
+    rows = reduce(DataFrame.unionByName, [p.select(*PROPERTY_COLUMNS, source_col) for p in parts])
+    distinct = rows.groupBy(*PROPERTY_COLUMNS).agg(
+        F.count("*").alias("copies"), F.count_distinct(source_col).alias("files"))
+    same_change = Window.partitionBy("itemid", "property", "timestamp")
+    return distinct.select(*PROPERTY_COLUMNS, "copies", "files",
+                           (F.count("*").over(same_change) > 1).alias("conflicting"))
+
+
 def _newest(ts: str = "timestamp", value: str = "value"):
     return F.max(F.struct(F.col(ts).alias("timestamp"), F.col(value).alias("value")))
 
@@ -218,3 +235,10 @@ SELECT itemid, count(*) AS views, count(*) FILTER (WHERE a = '0') AS unavailable
        count(*) FILTER (WHERE a IS NULL OR a NOT IN ('0', '1')) AS unknown_views
 FROM j GROUP BY itemid
 """
+
+MERGED_CHANGE_LOG_SQL = """
+SELECT "timestamp", itemid, property, value, copies, files,
+       count(*) OVER (PARTITION BY itemid, property, "timestamp") > 1 AS conflicting
+FROM (SELECT "timestamp", itemid, property, value, count(*) AS copies,
+             count(DISTINCT source_file) AS files FROM item_properties GROUP BY ALL)
+"""

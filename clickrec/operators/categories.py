@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickrec.operators.catalog import ITEM_ATTRIBUTES_SQL
 from clickrec.operators.features import CART, PURCHASE, VIEW
 from clickrec.operators.prepare import CLEANED_EVENTS_SQL
-from clickrec.session import checkpoint_root
+from clickrec.session import stored
 
 OK, ORPHAN, CYCLE = "ok", "orphan", "cycle"
 
@@ -32,13 +32,11 @@ def category_ancestry(tree: DataFrame) -> DataFrame:
     and prepends that category's segment, so within log2(depth) + 1 rounds a
     chain has reached a root (pointer NULL), stopped at a missing parent, or
     repeated a category (a cycle). The tree is a fixed-size dimension table,
-    so a round is a small join; rounds are cached and checkpointed every
-    fourth round.
+    so a round is a small join; each is stored.
     """
-    checkpoint_root(tree.sparkSession)
-    nodes = tree.select("categoryid", "parentid").dropDuplicates(["categoryid"]).cache()
+    nodes = tree.select("categoryid", "parentid").dropDuplicates(["categoryid"])
     state = nodes.select("categoryid", F.col("parentid").alias("ptr"),
-                         F.array(F.col("categoryid")).alias("seg")).cache()
+                         F.array(F.col("categoryid")).alias("seg"))
     n = state.count()
     for i in range(int(math.ceil(math.log2(n + 1))) + 1):
         up = state.select(F.col("categoryid").alias("u_id"), F.col("ptr").alias("u_ptr"),
@@ -53,9 +51,8 @@ def category_ancestry(tree: DataFrame) -> DataFrame:
             F.when(moving, F.col("u_ptr")).otherwise(F.col("ptr")).alias("ptr"),
             F.when(moving, F.concat(F.col("u_seg"), F.col("seg"))).otherwise(F.col("seg"))
             .alias("seg"), moving.alias("moved"))
-        # Each round reads the previous one twice; a checkpoint every few
-        # rounds keeps the plan from doubling without bound.
-        nxt = nxt.checkpoint() if i % 4 == 3 else nxt.cache()
+        # Each round reads the previous one twice, so it is stored.
+        nxt = stored(nxt, "category-paths")
         done = nxt.where("moved").isEmpty()
         state = nxt.drop("moved")
         if done:

@@ -39,13 +39,12 @@ def user_features(cleaned: DataFrame) -> DataFrame:
     ``cart_rate`` and ``purchase_rate`` divide by views (1 when there are
     none) and may exceed 1; ``session_days`` counts whole 24-hour periods.
     """
-    e = F.col("event")
-    agg = (cleaned.where(F.col("visitorid").isNotNull())
+    agg = (event_flags(cleaned.where(F.col("visitorid").isNotNull()))
            .groupBy("visitorid")
            .agg(F.count("event").alias("total_events"),
-                F.count_if(e == VIEW).alias("total_views"),
-                F.count_if(e == CART).alias("total_carts"),
-                F.count_if(e == PURCHASE).alias("total_transactions"),
+                F.sum("is_view").alias("total_views"),
+                F.sum("is_cart").alias("total_carts"),
+                F.sum("is_transaction").alias("total_transactions"),
                 F.count_distinct("itemid").alias("unique_items_viewed"),
                 F.min("datetime").alias("first_event"),
                 F.max("datetime").alias("last_event")))

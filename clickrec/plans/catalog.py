@@ -52,6 +52,16 @@ def category_event_rollup(spark: SparkSession, root: str) -> DataFrame:
                                       cats.category_ancestry(read_category_tree(spark, root)))
 
 
+def merge_property_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Unite the landed change files into one log without repeats, stored at ``out``.
+
+    An earlier log at ``out`` is replaced; without ``out`` the log gets a new folder.
+    """
+    path = out or f"{new_work_dir(spark, 'merge_property_files')}/change_log"
+    ops.merged_change_log(read_item_properties(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def upsert_item_attributes(spark: SparkSession, state_path: str, batch: DataFrame,
                            out_root: str) -> tuple[DataFrame, str]:
     """Merge a batch of change-log rows into the stored attribute state.

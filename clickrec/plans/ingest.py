@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickrec.operators import features
 from clickrec.plans.catalog import item_attributes
 from clickrec.plans.cleaning import cleaned_events
-from clickrec.session import new_work_dir
+from clickrec.session import new_work_dir, stored
 from clickrec.sources import csv_lines, landing, popularity
 from clickrec.sources.tables import (
     CATEGORY_COLUMNS, EVENT_COLUMNS, PROPERTY_COLUMNS, read_api_responses, read_category_tree,
@@ -40,13 +40,12 @@ def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def ingest_event_csv(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Parse landed CSV lines; write typed rows by snapshot and quarantine bad lines."""
     out = out_root or new_work_dir(spark, "ingest_event_csv")
-    parsed = csv_lines.parse_event_lines(read_event_csv_lines(spark, root)).cache()
+    parsed = stored(csv_lines.parse_event_lines(read_event_csv_lines(spark, root)), "parsed-lines")
     good = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *EVENT_COLUMNS,
                                                         "snapshot")
     landing.write_snapshot(good, f"{out}/clickstream_typed")
     parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "snapshot", "reason") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
-    parsed.unpersist()
     return spark.read.parquet(f"{out}/clickstream_typed").select("file_name", "line_no",
                                                                  *EVENT_COLUMNS)
 

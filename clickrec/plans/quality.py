@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickrec.operators import prepare
 from clickrec.operators import quality as ops
-from clickrec.session import new_work_dir
+from clickrec.session import new_work_dir, stored
 from clickrec.sources.tables import (
     PROPERTY_COLUMNS, SCHEMAS, file_columns, read_category_tree, read_click_events,
     read_item_properties, table_path,
@@ -85,7 +85,8 @@ def data_quality_report(spark: SparkSession, root: str, report_path: str | None
     event_names, property_names = (
         [c for c in file_columns(spark, root, name) if c != landed]
         for name, landed in (("click_events", "snapshot"), ("item_properties", "source_file")))
-    checks = ops.quality_report(events, props, tree, event_names, property_names).cache()
+    checks = stored(ops.quality_report(events, props, tree, event_names, property_names),
+                    "quality-checks")
     path = report_path or f"{new_work_dir(spark, 'data_quality_report')}/report"
     ops.write_quality_report(
         checks, {"events": ops.events_summary(events), "items": ops.item_coverage(props),

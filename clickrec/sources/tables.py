@@ -1,4 +1,4 @@
-"""Typed readers for the six raw inputs of the daily run.
+"""Typed readers for the raw inputs of the daily run.
 
 Each raw table is read with an explicit schema, so a file whose writer
 changed a type fails loudly instead of drifting silently.
@@ -55,6 +55,16 @@ SCHEMAS: dict[str, StructType] = {
         StructField("k", IntegerType()),
         StructField("context_itemid", LongType()),
     ]),
+    # Items shown in answer to those requests.
+    "rec_impressions": StructType([
+        StructField("impression_id", LongType()),
+        StructField("request_id", LongType()),
+        StructField("model", StringType()),
+        StructField("position", IntegerType()),
+        StructField("itemid", LongType()),
+        StructField("shown_at", TimestampType()),
+        StructField("clicked_at", TimestampType()),
+    ]),
     # Raw landed event CSV files, one row per physical line.
     "event_csv_lines": StructType([
         StructField("file_name", StringType()),
@@ -104,5 +114,9 @@ def read_rec_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "rec_requests")
 
 
+def read_rec_impressions(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "rec_impressions")
+
+
 def read_event_csv_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "event_csv_lines")

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["click_events", "item_properties", "category_tree", "api_responses",
+TABLES = ["click_events", "item_properties", "category_tree", "api_responses", "rec_impressions",
           "rec_requests", "event_csv_lines"]
 
 
