@@ -22,9 +22,13 @@ from pyspark.sql import functions as F
 
 from clickrec.llm.common import stored
 
-# Python's word characters less digits and "_" still hold numerals such as ² and Ⅷ.
-NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
-LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+# Python's word characters less digits and "_" are letters and numerals such as ² and Ⅷ.
+LETTERS = re.compile(r"[^\W\d_]+")
+NUMERALS = [c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha()]
+# Sets of characters are searched fast as long as they lie in the first plane.
+COMMON_NUMERALS = re.compile(f"[{''.join(c for c in NUMERALS if c <= '\uffff')}]")
+RARE_NUMERALS = re.compile(f"[{''.join(c for c in NUMERALS if c > '\uffff')}]")
+BEYOND_FIRST_PLANE = re.compile("[\U00010000-\U0010ffff]")
 WORD_START = "▁"
 # Longer words are scored in parts. A factor for each letter keeps the product of up to
 # so many small probabilities within the range of a double.
@@ -50,6 +54,16 @@ class LanguageModel:
     longest: int
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text, lower-case."""
+    text = text.lower()
+    if not text.isascii():
+        text = COMMON_NUMERALS.sub(" ", text)
+        if BEYOND_FIRST_PLANE.search(text):
+            text = RARE_NUMERALS.sub(" ", text)
+    return LETTERS.findall(text)
+
+
 def piece_key(codes: np.ndarray) -> np.uint64:
     """A 64-bit key of a piece, given as code points."""
     key = np.zeros(1, np.uint64)
@@ -219,7 +233,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "d
         names = np.array([*model.languages, "und"], object)
         index, chances = new_index(), np.zeros((0, len(model.languages)))
         for texts in batches:
-            words = [np.fromiter(map(index.__getitem__, LETTERS.findall((text or "").lower())), int)
+            words = [np.fromiter(map(index.__getitem__, words_of(text or "")), int)
                      for text in texts]
             fresh = list(index)[len(chances):]
             chances = np.concatenate([chances, log_chances(fresh, model)])
