@@ -12,7 +12,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrec.operators.catalog import ITEM_ATTRIBUTES_SQL
+from clickrec.functions import epoch_ms_date
+from clickrec.operators.catalog import ITEM_ATTRIBUTES_SQL, TRANSACTION_PRICE_ASOF_SQL
 from clickrec.operators.features import CART, PURCHASE, VIEW
 from clickrec.operators.prepare import CLEANED_EVENTS_SQL
 from clickrec.session import stored
@@ -102,6 +103,23 @@ def category_event_rollup(cleaned: DataFrame, attributes: DataFrame,
                                       for c in ["views", "carts", "purchases", "visitors"]])
 
 
+def daily_category_revenue(priced: DataFrame, attributes: DataFrame,
+                           ancestry: DataFrame) -> DataFrame:
+    """Purchases and revenue per UTC date and top-level category.
+
+    ``priced`` holds one row per unit sold, with its price at that time. Sales without
+    a date, a category or a price stay in the counts, under NULL or as ``unpriced``.
+    """
+    roots = item_categories(attributes).join(
+        ancestry.where(F.col("status") == OK), "categoryid").select("itemid", "root_id")
+    per_item = priced.groupBy(epoch_ms_date("timestamp").alias("date"), "itemid").agg(
+        F.count("*").alias("purchases"), F.count_if(F.col("price").isNull()).alias("unpriced"),
+        F.sum("price").alias("revenue"))
+    return per_item.join(roots, "itemid", "left").groupBy("date", "root_id").agg(
+        F.sum("purchases").alias("purchases"), F.sum("unpriced").alias("unpriced"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+
+
 # Reference SQL (DuckDB) over the raw tables: a recursive walk from the roots.
 CATEGORY_ANCESTRY_SQL = """
 WITH RECURSIVE walk(categoryid, root_id, depth, path) AS (
@@ -143,3 +161,14 @@ SELECT anc.categoryid, coalesce(r.views, 0) AS views, coalesce(r.carts, 0) AS ca
        coalesce(r.purchases, 0) AS purchases, coalesce(r.visitors, 0) AS visitors
 FROM anc LEFT JOIN r ON r.ancestor = anc.categoryid
 """
+
+DAILY_CATEGORY_REVENUE_SQL = f"""
+SELECT CASE WHEN t."timestamp" BETWEEN -9223372036854 AND 9223372036854
+            THEN CAST(make_timestamp(t."timestamp" * 1000) AS DATE) END AS date,
+       r.root_id, count(*) AS purchases, count(*) FILTER (WHERE t.price IS NULL) AS unpriced,
+       coalesce(sum(t.price), 0) AS revenue
+FROM ({TRANSACTION_PRICE_ASOF_SQL}) t
+LEFT JOIN ({ITEM_ATTRIBUTES_SQL}) a USING (itemid)
+LEFT JOIN ({CATEGORY_ANCESTRY_SQL}) r ON r.categoryid = TRY_CAST(trim(a.categoryid) AS BIGINT)
+GROUP BY ALL
+"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickrec.operators import activity, approx
+from clickrec.operators import activity, approx, retention
+from clickrec.plans.catalog import item_attributes
 from clickrec.plans.cleaning import cleaned_events
 
 
@@ -43,3 +44,13 @@ def approx_heavy_hitter_items(spark: SparkSession, root: str) -> DataFrame:
 def session_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Daily share of visitor sessions that reach a cart and a purchase."""
     return activity.session_conversion(activity.visitor_sessions(cleaned_events(spark, root)))
+
+
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Items lately put in the cart and not bought, for reminder messages."""
+    return retention.abandoned_carts(cleaned_events(spark, root), item_attributes(spark, root))
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cohorts of new visitors and how many of them come back."""
+    return retention.visitor_retention(cleaned_events(spark, root))

@@ -52,6 +52,12 @@ def category_event_rollup(spark: SparkSession, root: str) -> DataFrame:
                                       cats.category_ancestry(read_category_tree(spark, root)))
 
 
+def daily_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and revenue per day and top-level category, at the prices of the time."""
+    return cats.daily_category_revenue(transaction_price_asof(spark, root), item_attributes(spark, root),
+                                       cats.category_ancestry(read_category_tree(spark, root)))
+
+
 def merge_property_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Unite the landed change files into one log without repeats, stored at ``out``.
 

@@ -23,3 +23,10 @@ def evaluate_served_recommendations(spark: SparkSession, root: str, out: str | N
         F.count_distinct("impression_id").alias("impressions_without_request"))
     lost.write.mode("overwrite").json(f"{out or new_work_dir(spark, 'served_recommendations')}/unanswered")
     return served.served_quality(answered, cleaned_events(spark, root))
+
+
+def compare_served_models(spark: SparkSession, root: str) -> DataFrame:
+    """Whether one served model earns more clicks or purchases than another."""
+    answered = stored(served.answered_impressions(read_rec_impressions(spark, root),
+                                                  read_rec_requests(spark, root)), "answered-impressions")
+    return served.compare_models(answered, cleaned_events(spark, root))

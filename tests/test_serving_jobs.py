@@ -22,6 +22,10 @@ def test_served_recommendations_match_sql(spark, sf0001):
                        served.SERVED_QUALITY_SQL, sf0001) > 4
 
 
+def test_model_comparison_matches_sql(spark, sf001):
+    assert assert_same(serving.compare_served_models(spark, sf001), served.MODEL_COMPARISON_SQL, sf001) > 1
+
+
 def test_ranking_training_set_matches_sql(spark, sf0001):
     assert assert_same(feature_store.build_ranking_training_set(spark, sf0001),
                        feature_store.BUILD_RANKING_TRAINING_SET_SQL, sf0001) > 100
