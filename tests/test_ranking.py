@@ -64,6 +64,26 @@ def test_top_k_unseen_matches_brute_force(spark):
     assert got == want
 
 
+def test_top_k_unseen_reads_only_blocks_that_can_help(spark):
+    rng = np.random.default_rng(5)
+    items = rng.normal(size=(400, 6)) * np.geomspace(1, 1e-3, 400)[:, None]
+    people = np.concatenate([rng.normal(size=(29, 6)), np.zeros((1, 6))])
+    ids = rng.permutation(400)
+    stock = spark.createDataFrame([(int(i), row.tolist()) for i, row in zip(ids, items)],
+                                  "itemid long, factors array<double>")
+    users = spark.createDataFrame([(u, row.tolist(), u % 7) for u, row in enumerate(people)],
+                                  "visitorid long, factors array<double>, k long")
+    # One visitor has seen all but two items, one of them the shortest.
+    seen = [(3, int(i)) for i in ids[1:-1]] + [(u, int(i)) for u in (5, 29) for i in ids[:60]]
+    got = ranking.top_k_unseen(users, stock, spark.createDataFrame(seen, "visitorid long, itemid long"), "k",
+                               round_digits=9, block_rows=40)
+    scores, known = np.round(people @ items.T, 9), set(seen)
+    want = {(u, rank): int(ids[i]) for u in range(30) for rank, i in enumerate(sorted(
+        (i for i in range(400) if (u, int(ids[i])) not in known),
+        key=lambda i: (-scores[u, i], ids[i]))[:u % 7], 1)}
+    assert {(r.visitorid, r.rank): r.itemid for r in got.collect()} == want
+
+
 def _dense(pdf):
     us = np.sort(pdf.visitorid.unique())
     its = np.sort(pdf.itemid.unique())
