@@ -1,6 +1,6 @@
 """Raw landed event CSV files, one row per physical line.
 
-Each file's header (line 0) names the five event columns in any order, so
+Each file's header (line 0) names the columns in any order, so
 fields are bound by name, never by position. Lines are split on commas
 outside double quotes; one trailing carriage return and one pair of
 surrounding quotes are stripped; the tokens in ``NULL_TOKENS`` mean NULL;
@@ -11,11 +11,14 @@ parse, is quarantined with its file, line number and reason.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrec.functions import parse_integral
-from clickrec.sources.tables import EVENT_COLUMNS
+from clickrec.sources.tables import CATEGORY_COLUMNS, EVENT_COLUMNS
 
 # Field texts that mean a missing value.
 NULL_TOKENS = ["", "NA", "null", "None", "n/a"]
@@ -38,10 +41,11 @@ def _fields(text: Column) -> Column:
     return F.transform(F.split(text, FIELD_SEPARATOR, -1), _unquote)
 
 
-def bind_lines(lines: DataFrame, snapshot_pattern: str = r"(\d{8}_\d{6})") -> DataFrame:
+def bind_lines(lines: DataFrame, snapshot_pattern: str = r"(\d{8}_\d{6})",
+               columns: list[str] = EVENT_COLUMNS) -> DataFrame:
     """Data lines with their fields bound by header name (text, NULL tokens applied).
 
-    Adds ``n_fields``, ``n_header``, one text column per event column and the
+    Adds ``n_fields``, ``n_header``, one text column for each of ``columns`` and the
     snapshot id found in the file path. Blank lines are dropped.
     """
     text = lines.select("file_name", "line_no", strip_cr(F.col("line")).alias("text"))
@@ -51,7 +55,7 @@ def bind_lines(lines: DataFrame, snapshot_pattern: str = r"(\d{8}_\d{6})") -> Da
     joined = data.join(headers, "file_name", "left")
     fields = _fields(F.col("text"))
     cols = []
-    for c in EVENT_COLUMNS:
+    for c in columns:
         pos = F.array_position(F.col("header"), c).cast("int")
         raw = F.when(pos > 0, F.get(F.col("__fields"), pos - 1))
         cols.append(F.when(raw.isin(NULL_TOKENS), F.lit(None).cast("string"))
@@ -171,26 +175,33 @@ FROM event_csv_lines GROUP BY file_name
 def read_csv_lines(spark, paths: str | list[str], expected: list[str] = EVENT_COLUMNS) -> DataFrame:
     """Headered CSV files as (file_name, line_no, line) rows, header lines numbered 0.
 
-    Files are read as splittable text; a line is taken as its file's header
-    when its fields are exactly the expected column names in some order, so
-    each file binds its columns by its own header even when files order
-    them differently. Data lines get ``line_no`` 1 (their position is not
-    needed to bind or parse them).
+    Files are read as splittable text; a line is taken as its file's header when it
+    names all expected columns and holds no number. So each file binds its columns by
+    its own header, whatever their order and whatever further columns it has. Data
+    lines get ``line_no`` 1 (their position is not needed to bind or parse them).
     """
     paths = [paths] if isinstance(paths, str) else paths
     raw = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_name"),
                                         F.col("value").alias("line"))
     fields = F.transform(_fields(strip_cr(F.col("line"))), F.trim)
-    is_header = (F.size(fields) == len(expected)) & (
-        F.size(F.array_intersect(fields, F.array(*[F.lit(c) for c in expected]))) == len(expected))
+    is_header = (F.size(F.array_except(F.array(*[F.lit(c) for c in expected]), fields)) == 0) & \
+        ~F.exists(fields, lambda f: f.try_cast("double").isNotNull())
     return raw.select("file_name", F.when(is_header, F.lit(0)).otherwise(F.lit(1))
                       .cast("long").alias("line_no"), "line")
 
 
 def read_raw_csv(spark, paths: str | list[str], expected: list[str] = EVENT_COLUMNS) -> DataFrame:
-    """Typed event rows from headered CSV files, columns bound by header name.
+    """Typed rows of headered event, property or category files, columns bound by name.
 
-    Unparseable lines are dropped here; use :func:`quarantined_lines` on
-    :func:`read_csv_lines` to keep them with their reasons.
+    ``expected`` may name any of a file's columns. A file whose header lacks one of
+    them is an error that names the file. Lines that do not parse are dropped here; use
+    :func:`quarantined_lines` on :func:`read_csv_lines` to keep those of event files.
     """
-    return ingest_event_csv(read_csv_lines(spark, paths, expected)).select(*expected)
+    bound = bind_lines(read_csv_lines(spark, paths, expected), columns=expected)
+    integers = [c for c in expected if c in INTEGER_COLUMNS + CATEGORY_COLUMNS]
+    fits = F.when(F.col("n_header").isNotNull(), F.col("n_fields") == F.col("n_header")).otherwise(
+        F.raise_error(F.concat(F.lit(f"no header with the columns {', '.join(expected)} in "),
+                               F.col("file_name"))).cast("boolean"))
+    good = bound.where(fits & ~reduce(or_, [_bad(c) for c in integers], F.lit(False)))
+    return good.select(*[(parse_integral(F.col(f"raw_{c}")) if c in integers
+                          else F.col(f"raw_{c}")).alias(c) for c in expected])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clickrec.sources import csv_lines
-from clickrec.sources.tables import read_event_csv_lines
+from clickrec.sources.tables import PROPERTY_COLUMNS, read_event_csv_lines
 from tests.oracle import assert_same
 
 
@@ -57,6 +57,26 @@ def test_read_raw_csv_binds_each_file_by_its_header(spark, scratch):
                     (3000, 3, "addtocart", 30, None)]
 
 
+def test_read_raw_csv_reads_any_columns_of_any_source(spark, tmp_path):
+    # Made-up files: one with a further column, properties that name a column, categories.
+    (tmp_path / "events.csv").write_text("itemid,source,event,timestamp,visitorid,transactionid\n"
+                                         "30,app,view,3000,3,\n31,app,view,x,3,\n")
+    (tmp_path / "properties.csv").write_text("timestamp,itemid,property,value\n5,460429,categoryid,1338\n"
+                                             "6,460429,property,n9.000 \n")
+    (tmp_path / "tree.csv").write_text("categoryid,parentid\n1016,213\n231,\n")
+
+    def read(name, *columns):
+        found = csv_lines.read_raw_csv(spark, f"{tmp_path}/{name}.csv", *columns)
+        return sorted(map(tuple, found.collect()))
+
+    assert read("events") == [(3000, 3, "view", 30, None)]
+    assert read("properties", ["property", "itemid"]) == [("categoryid", 460429), ("property", 460429)]
+    assert read("properties", PROPERTY_COLUMNS)[1] == (6, 460429, "property", "n9.000 ")
+    assert read("tree", ["categoryid", "parentid"]) == [(231, None), (1016, 213)]
+    with pytest.raises(Exception, match="no header with the columns .*tree.csv"):
+        read("tree")
+
+
 def test_read_json_records(spark, scratch):
     from clickrec.sources.popularity import read_json_records
     path = f"{scratch}/payload.json"
