@@ -42,6 +42,21 @@ def test_prepare_events(cleaned, sf001):
     assert assert_same(cleaned, prepare.CLEANED_EVENTS_SQL, sf001) > 0
 
 
+def test_cleaning_shuffles_event_columns_once_for_each_use(cleaned):
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert "day_of_week" not in plan[plan.index("RepartitionByExpression"):]
+    assert plan.count("Aggregate [timestamp") == 1
+
+
+def test_rows_that_differ_only_in_which_column_is_null_are_two_events(spark):
+    rows = [(1, 7, "view", 5, None), (1, 7, "view", None, 5), (1, 8, "view", 5, None),
+            (1, 8, "view", 5, None), (1, None, "view", 5, None), (2, None, "view", 5, None)]
+    events = spark.createDataFrame(
+        rows, "timestamp long, visitorid long, event string, itemid long, transactionid long")
+    found = prepare.prepare_events(events).select("visitorid", "itemid", "transactionid").collect()
+    assert {tuple(r) for r in found} == {(7, 5, -1), (7, None, 5)} and len(found) == 2
+
+
 def test_cap_events_prefix(cleaned, sf001):
     assert_same(prepare.cap_events_prefix(cleaned), prepare.CAPPED_EVENTS_SQL, sf001)
 
