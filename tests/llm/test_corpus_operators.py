@@ -18,8 +18,9 @@ import xxhash
 import zstandard
 from pyspark.sql import functions as F
 
-from clickrec.llm import scoring
+from clickrec.llm import scoring, vectors
 from clickrec.llm.attention import AttentionModel, Subwords, blocks_of
+from clickrec.llm.common import stored
 from clickrec.llm.compression import judge_compression, within_bands
 from clickrec.llm.language import (
     UNKNOWN, LanguageModel, code_points, expected_pieces, fit_languages, identify_language,
@@ -274,6 +275,14 @@ def test_vector_links_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (100, 101, 102))
 
 
+def test_a_vector_goes_to_few_tasks_however_many_blocks_there_are(spark):
+    blocks = spark.range(64)
+    pairs = blocks.toDF("a").crossJoin(blocks.toDF("b")).where("a <= b")
+    tasks = vectors._in_ranges(pairs, 64, 1 << 20).selectExpr(
+        "explode(array(a, b)) as block", "range_a", "range_b").distinct()
+    assert {r["count"] for r in tasks.groupBy("block").count().collect()} == {8}
+
+
 def test_page_text_without_template_and_furniture(spark):
     pages = [(i, f"https://shop.example/{i}", f"<div>We sell shoes</div><nav>Home</nav><article>"
               f"<h1>Story&nbsp;{i}</h1><p>Half<b>way</b><p>There &amp; back</article>"
@@ -380,3 +389,14 @@ def test_attention_probabilities_and_gradients():
             loss.append(-model.log_chances(blocks, begins).sum() / 49)
             model.weights[name][at] -= step
         assert math.isclose(slope[at], (loss[0] - loss[1]) / 2e-5, rel_tol=1e-3)
+
+
+def test_the_model_is_trained_on_every_distinct_text(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(scoring, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    texts = spark.range(6000).select(F.concat(F.lit("red sun "), F.col("id") % 5000).alias("text"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    counts = scoring.subword_counts(scoring.word_counts(texts), 6000, path)
+    subwords = Subwords(*counts, scoring.byte_encoder(path).n_vocab + 1)
+    scoring.fit_attention(texts, subwords, path)
+    assert kept[0].count() == 5000
