@@ -9,6 +9,7 @@ import base64
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from clickrec.llm import scoring, vectors
 from clickrec.llm.attention import AttentionModel, Subwords, blocks_of
 from clickrec.llm.common import stored
-from clickrec.llm.compression import judge_compression, within_bands
+from clickrec.llm.compression import judge_compression, one_byte_a_letter, within_bands
 from clickrec.llm.language import (
     UNKNOWN, LanguageModel, code_points, expected_pieces, fit_languages, identify_language,
     log_chances, piece_key, vocabulary_path,
@@ -338,6 +339,16 @@ def test_quality_does_not_depend_on_the_script(spark, data_root):
     assert kept[0] == kept[1] > 100
 
 
+def test_recoding_letters_costs_no_more_than_the_text_is_long():
+    text = "Zażółć gęślą jaźń \U0001f600"
+    data = text.encode()
+    assert one_byte_a_letter(text, data) == bytes(sorted(set(text)).index(c) for c in text)
+    started = time.process_time()
+    for _ in range(1000):
+        one_byte_a_letter(text, data)
+    assert time.process_time() - started < 1
+
+
 def test_vectors_of_many_lengths_all_stay(spark):
     rows = spark.range(1001).select(F.col("id").alias("vec_id"), F.array_repeat(
         F.lit(1.0), (F.col("id") + 1).cast("int")).alias("embedding"))
