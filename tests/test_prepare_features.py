@@ -105,3 +105,12 @@ def test_item_to_item_recommendations(spark, sf001):
     from clickrec.plans import features as jobs
     assert_same(jobs.item_to_item_recommendations(spark, sf001),
                 features.ITEM_TO_ITEM_RECOMMENDATIONS_SQL, sf001)
+
+
+def test_lone_events_without_an_item_leave_with_their_visitor(spark):
+    rows = [(1, 1, "view", None, None), (1, 1, "view", None, None), (2, 2, "view", 0, None),
+            (3, 3, "view", None, None), (3, 3, "view", 0, None), (4, None, "view", 5, None)]
+    events = spark.createDataFrame(
+        rows, "timestamp long, visitorid long, event string, itemid long, transactionid long")
+    kept = prepare.prepare_events(events).collect()
+    assert sorted((r.visitorid, r.itemid is None) for r in kept) == [(3, False), (3, True)]
