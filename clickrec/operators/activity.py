@@ -10,43 +10,59 @@ from pyspark.sql import functions as F
 from clickrec.functions import epoch_ms_date, rate
 from clickrec.operators.features import CART, PURCHASE, VIEW
 from clickrec.operators.prepare import CLEANED_EVENTS_SQL
+from clickrec.session import stored
 
 
 def visitor_sessions(cleaned: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30),
-                     bucket: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+                     bucket: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
     """Sessions per visitor: a new one starts after more than ``gap`` of inactivity.
 
     A crawler-like visitor can own a large share of all events, so no window
     runs over a visitor's whole history. Events are first sessionised inside
-    (visitor, time bucket) slices; the per-slice session summaries, which
-    are few, are then chained per visitor across bucket edges; the final
-    counts are a keyed aggregate over (visitor, session).
+    (visitor, time bucket) slices. Most of these pieces lie further than ``gap`` from
+    both edges of their bucket and are whole sessions; the few others are chained
+    per visitor across the edges.
     """
     gap_us = int(gap.total_seconds() * 1_000_000)
     bucket_us = int(bucket.total_seconds() * 1_000_000)
+    us, e = F.col("us"), F.col("event")
     ev = (cleaned.where(F.col("visitorid").isNotNull() & F.col("datetime").isNotNull())
-          .select("visitorid", "datetime", "event", "itemid",
-                  F.unix_micros("datetime").alias("us"))
-          .withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_us))))
+          .select("visitorid", F.unix_micros("datetime").alias("us"), "event", "itemid")
+          .withColumn("bucket", us - F.pmod(us, F.lit(bucket_us))))
     w = Window.partitionBy("visitorid", "bucket").orderBy("us")
-    starts = F.coalesce(F.col("us") - F.lag("us").over(w) > F.lit(gap_us), F.lit(True))
-    ev = ev.withColumn("__new", starts.cast("int")).withColumn(
+    starts = F.coalesce(us - F.lag("us").over(w) > F.lit(gap_us), F.lit(True))
+    pieces = (ev.withColumn("__new", starts.cast("int")).withColumn(
         "local", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    pieces = ev.groupBy("visitorid", "bucket", "local").agg(F.min("us").alias("s"),
-                                                            F.max("us").alias("e"))
+        .groupBy("visitorid", "bucket", "local").agg(
+            F.min("us").alias("s"), F.max("us").alias("e"), F.count(F.lit(1)).alias("events"),
+            F.count_if(e == VIEW).alias("views"), F.count_if(e == CART).alias("carts"),
+            F.count_if(e == PURCHASE).alias("purchases"), F.collect_set("itemid").alias("found")))
+    at_edge = ((F.col("s") - F.col("bucket") <= gap_us)
+               | (F.col("bucket") + F.lit(bucket_us) - F.col("e") <= gap_us))
+    # Only pieces that may go on in another bucket need to name their items.
+    pieces = stored(pieces.withColumn("at_edge", at_edge).select(
+        "*", F.size("found").cast("long").alias("items"),
+        F.when(F.col("at_edge"), F.col("found")).alias("itemids")).drop("found"), "session-pieces")
+    counts = ["events", "views", "carts", "purchases"]
+    edge = pieces.where("at_edge")
     w2 = Window.partitionBy("visitorid").orderBy("s")
-    chained = pieces.withColumn(
+    chained = edge.select("visitorid", "bucket", "local", "s", "e").withColumn(
         "__new", F.coalesce(F.col("s") - F.lag("e").over(w2) > F.lit(gap_us), F.lit(True))
         .cast("int")).withColumn(
         "session", F.sum("__new").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    tagged = ev.join(chained.select("visitorid", "bucket", "local", "session"),
-                     ["visitorid", "bucket", "local"])
-    e = F.col("event")
-    return tagged.groupBy("visitorid", "session").agg(
-        F.min("datetime").alias("session_start"), F.max("datetime").alias("session_end"),
-        F.count(F.lit(1)).alias("events"), F.count_if(e == VIEW).alias("views"),
-        F.count_if(e == CART).alias("carts"), F.count_if(e == PURCHASE).alias("purchases"),
-        F.count_distinct("itemid").alias("items")).drop("session")
+    # A piece has a row for each of its items; the first of them carries its counts.
+    by_item = (edge.join(chained.select("visitorid", "bucket", "local", "session"),
+                         ["visitorid", "bucket", "local"])
+               .select("visitorid", "session", "s", "e", *counts, F.posexplode_outer("itemids")))
+    first = F.coalesce("pos", F.lit(0)) == 0
+    across = by_item.groupBy("visitorid", "session").agg(
+        F.min("s").alias("s"), F.max("e").alias("e"),
+        *[F.sum(F.when(first, F.col(c)).otherwise(0)).alias(c) for c in counts],
+        F.count_distinct("col").alias("items"))
+    columns = ["visitorid", "s", "e", *counts, "items"]
+    return (pieces.where("not at_edge").select(*columns).unionByName(across.select(*columns))
+            .select("visitorid", F.timestamp_micros("s").alias("session_start"),
+                    F.timestamp_micros("e").alias("session_end"), *counts, "items"))
 
 
 def daily_top_items(cleaned: DataFrame, k: int = 10) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickrec.operators import activity, approx
 from clickrec.plans import activity as jobs
@@ -91,3 +92,13 @@ def test_heavy_hitters_with_tiny_summaries(spark):
             assert item in got
     for item, est in got.items():
         assert true[item] - 0.2 * n <= est <= true[item]
+
+
+def test_sessions_go_on_past_midnight(spark):
+    minute = 60_000
+    rows = [(1, at * minute, "view", item) for at, item in (
+        (600, 5), (1420, 5), (1439, 6), (1441, 5), (1465, None), (1500, 7), (2879, 8), (2911, 8))]
+    df = spark.createDataFrame(rows, "visitorid long, timestamp long, event string, itemid long").withColumn(
+        "datetime", F.timestamp_millis("timestamp"))
+    got = activity.visitor_sessions(df).orderBy("session_start").collect()
+    assert [(r.events, r.views, r.items) for r in got] == [(1, 1, 1), (4, 4, 2), (1, 1, 1), (1, 1, 1), (1, 1, 1)]
