@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrec.operators import ranking
-from clickrec.plans import activity, catalog, cleaning, exploration, features, quality, recommender
+from clickrec.plans import activity, build, catalog, cleaning, exploration, features, quality, recommender
 
 
 def _plan(df) -> str:
@@ -46,6 +46,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     assert "EqualTo(event,view)" in plan
 
 
+def test_cleaning_deals_events_out_once(spark, sf0001):
+    assert "REPARTITION_BY_COL" not in _plan(cleaning.cleaned_events(spark, sf0001))
+
+
+@pytest.mark.parametrize("job", [activity.visitor_sessions, build.conform_to_warehouse])
+def test_jobs_with_several_steps_clean_the_log_once(spark, sf0001, job):
+    assert "click_events.parquet" not in _plan(job(spark, sf0001))
+
+
 def test_split_is_disjoint_complete_and_near_a_fifth(spark, sf001):
     r = recommender.ratings(spark, sf001)
     split = ranking.split_interactions(r)
