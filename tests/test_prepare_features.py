@@ -44,7 +44,8 @@ def test_prepare_events(cleaned, sf001):
 
 def test_cleaning_shuffles_event_columns_once_for_each_use(cleaned):
     plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
-    assert "day_of_week" not in plan[plan.index("RepartitionByExpression"):]
+    assert "RepartitionByExpression" not in plan
+    assert "day_of_week" not in plan[plan.index("Aggregate [timestamp"):].partition("\n")[2]
     assert plan.count("Aggregate [timestamp") == 1
 
 
