@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrec.operators import ranking
-from clickrec.operators.svd import fit_svd, load_model, save_model
+from clickrec.operators.svd import _ItemMatrices, fit_svd, load_model, save_model
 from clickrec.plans import recommender
 from clickrec.session import new_work_dir
 from tests.oracle import assert_same
@@ -112,6 +112,26 @@ def test_svd_matches_numpy_and_round_trips(spark, sf001, scratch):
     assert np.array_equal(scores(again), scores(model))
 
 
+def test_svd_product_sends_columns_once_per_share_of_users(spark):
+    dense = np.random.default_rng(1).integers(0, 3, (60, 25)).astype(float)
+    rows = [(u, i, float(dense[u, i]), u % 20) for u, i in zip(*(x.tolist() for x in dense.nonzero()))]
+    entries = spark.createDataFrame(rows, "user long, idx long, rating double, group int")
+    space = _ItemMatrices(entries, n_items=25, n_groups=20, block_rows=10, n_shares=2, n_slices=3)
+    matrix = space.random(7, seed=3)
+    x = np.concatenate([part for _, part in sorted(matrix.collect(), key=lambda p: p[0])])
+    product = space.gram_times(matrix).collect()
+    assert np.allclose(np.concatenate([part for _, part in sorted(product, key=lambda p: p[0])]),
+                       dense.T @ dense @ x)
+
+    def taken(first, columns, groups):
+        yield first, columns.shape, sum(1 for _ in groups)
+
+    # Twenty groups of users, but only two receive each column.
+    assert sorted(space.for_users(matrix, taken).collect()) == [
+        (first, (25, width), 10) for first, width in ((0, 2), (2, 2), (4, 3)) for _ in range(2)]
+    space.close()
+
+
 def test_svd_rejects_tiny_matrix(spark):
     df = spark.createDataFrame([(1, 1, 1)], "visitorid long, itemid long, implicit_rating int")
     with pytest.raises(ValueError):
