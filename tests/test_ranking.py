@@ -84,6 +84,17 @@ def test_top_k_unseen_reads_only_blocks_that_can_help(spark):
     assert {(r.visitorid, r.rank): r.itemid for r in got.collect()} == want
 
 
+def test_top_k_unseen_shuffles_no_block_of_items_to_its_readers(spark, capsys):
+    rows = [(i, [1.0 + i % 7, float(i % 5)]) for i in range(60)]
+    users = spark.createDataFrame(rows, "visitorid long, factors array<double>")
+    items = spark.createDataFrame(rows, "itemid long, factors array<double>")
+    seen = spark.createDataFrame([(1, 1)], "visitorid long, itemid long")
+    ranking.top_k_unseen(users, items, seen, 5, block_rows=7).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert any("item_factors" in step for step in steps)
+    assert not [step for step in steps if ") Exchange\n" in step and "item_factors" in step]
+
+
 def _dense(pdf):
     us = np.sort(pdf.visitorid.unique())
     its = np.sort(pdf.itemid.unique())
