@@ -115,3 +115,8 @@ def test_lone_events_without_an_item_leave_with_their_visitor(spark):
         rows, "timestamp long, visitorid long, event string, itemid long, transactionid long")
     kept = prepare.prepare_events(events).collect()
     assert sorted((r.visitorid, r.itemid is None) for r in kept) == [(3, False), (3, True)]
+
+
+def test_item_pairs_come_from_lists_and_not_from_a_join(cleaned):
+    plan = features.item_cooccurrence_full(cleaned)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan.partition("collect_list")[0]
